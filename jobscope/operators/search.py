@@ -109,7 +109,7 @@ def query_validity(queries: DataFrame, tokens: DataFrame, qvec: DataFrame, posti
               .when(F.size(missing) > 0, F.lit("no_known_term")))
     return q.select("query_id", "dataset", "min_salary", F.size(sup).alias("n_supplied"),
                     reason.alias("reason"),
-                    F.when(reason == "no_known_term", missing[0]).alias("field"))
+                    F.when(reason == "no_known_term", F.get(missing, 0)).alias("field"))
 
 
 def field_cosine(qvec: DataFrame, weights: DataFrame) -> DataFrame:
