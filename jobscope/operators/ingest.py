@@ -33,14 +33,6 @@ from jobscope.session import checkpoint_root
 LOOKBACK = 50
 MAX_ROWS = 10_000
 
-# Listing position as one sortable number: page number, then link position.
-_LINK_ORDER_SCALE = 1_000_000
-
-
-def _link_order(page_no: Column, link_pos: Column) -> Column:
-    return page_no.cast("bigint") * F.lit(_LINK_ORDER_SCALE) + link_pos.cast("bigint")
-
-
 # --------------------------------------------------------------------------
 # Pages and links
 # --------------------------------------------------------------------------
@@ -87,12 +79,14 @@ def resolve_links(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
 
     Each kept link is paired with the latest fetch of the same URL in the
     same crawl; a link without one gives no row.  ``seq`` numbers the pairs
-    of a crawl by page and link position.
+    of a crawl by page and link position.  A crawl holds at most its budget
+    plus one listing page of links, so numbering within a crawl is a window
+    over a bounded group.
     """
     paired = links.join(latest_fetch_times(detail_pages), ["url", "crawl_id"])
-    paired = paired.withColumn("_order", _link_order(F.col("page_no"), F.col("link_pos")))
-    return (ordinal(paired, ["crawl_id"], "_order", "seq")
-            .select("crawl_id", "seq", "url", "fetched_at", "page_no", "link_pos"))
+    w = Window.partitionBy("crawl_id").orderBy("page_no", "link_pos")
+    return paired.select("crawl_id", F.row_number().over(w).cast("bigint").alias("seq"),
+                         "url", "fetched_at", "page_no", "link_pos")
 
 
 def missing_detail_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame:
@@ -114,7 +108,8 @@ def crawl_postings(resolved: DataFrame, postings: DataFrame, crawl_runs: DataFra
     joined = (resolved.select("crawl_id", "seq", "url")
               .join(postings.select("url", "crawl_id", *fields, "salary_error"), ["url", "crawl_id"])
               .join(crawl_runs.select("crawl_id", "dataset"), "crawl_id"))
-    return ordinal(joined, ["crawl_id"], "seq", "idx")
+    w = Window.partitionBy("crawl_id").orderBy("seq")
+    return joined.withColumn("idx", F.row_number().over(w).cast("bigint"))
 
 
 # --------------------------------------------------------------------------

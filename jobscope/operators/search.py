@@ -176,11 +176,12 @@ def _zero_fill(valid: DataFrame, postings: DataFrame, k: int, salary_before: boo
 
 def rank_postings(valid: DataFrame, qvec: DataFrame, weights: DataFrame, postings: DataFrame,
                   k: int = 10, salary_before: bool = False,
-                  fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+                  fields: Sequence[str] = INDEXED_FIELDS, digits: int = SCORE_DIGITS) -> DataFrame:
     """``(query_id, dataset, rank, pos, score, min_salary)``: the top `k` per valid query.
 
-    Ranks by score rounded to 12 places descending, then ``pos`` descending,
-    over every posting of the query's dataset (zero scores included).
+    Ranks by score rounded to `digits` places descending, then ``pos``
+    descending, over every posting of the query's dataset (zero scores
+    included).
     """
     valid = valid.where(F.col("reason").isNull()).select("query_id", "dataset", "n_supplied", "min_salary")
     contrib = (qvec.select("query_id", "field", "term", "qweight")
@@ -202,7 +203,7 @@ def rank_postings(valid: DataFrame, qvec: DataFrame, weights: DataFrame, posting
         scored = (scored.join(salaries, ["dataset", "pos"])
                   .where(F.col("salary_from") >= F.col("min_salary"))
                   .drop("salary_from"))
-    w = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SCORE_DIGITS)), F.desc("pos"))
+    w = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", digits)), F.desc("pos"))
     return (scored.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("query_id", "dataset", F.col("rank").cast("int").alias("rank"), "pos", "score",
