@@ -1,0 +1,261 @@
+"""Reference SQL for the index and search jobs, written for DuckDB.
+
+Each constant states, over the stored tables registered as views under their
+own names, what one job returns.  The SQL is deliberately naive (it ranks
+every posting of a dataset for every query) and serves as an independent
+statement of the results in the tests; the jobs themselves never run it.
+"""
+
+from __future__ import annotations
+
+# Built-in analyser and index term rule, in RE2 syntax.
+TOKEN_RE = r"\p{Han}+|[\p{Katakana}ー]+|[\p{Latin}\p{Nd}_]+"
+TERM_RE = r"[\p{L}\p{N}_]{2,}"
+
+_FIELDS = ("job_description", "qualification", "company_info")
+
+
+def _unpivot(table: str, keys: str, where_supplied: bool) -> str:
+    parts = []
+    for f in _FIELDS:
+        cond = f" WHERE {f} IS NOT NULL AND {f} <> ''" if where_supplied else ""
+        parts.append(f"SELECT {keys}, '{f}' AS field, {f} AS text FROM {table}{cond}")
+    return "\n  UNION ALL ".join(parts)
+
+
+INDEX_CTES = f"""
+fields AS (
+  {_unpivot("postings", "dataset, pos", False)}
+),
+doc_terms AS (
+  SELECT dataset, pos, field,
+         regexp_extract_all(lower(coalesce(array_to_string(regexp_extract_all(text, '{TOKEN_RE}'), ' '), '')),
+                            '{TERM_RE}') AS terms
+  FROM fields
+),
+n_docs AS (SELECT dataset, count(*) AS n FROM postings GROUP BY dataset),
+tc AS (
+  SELECT dataset, field, pos, term, count(*) AS n
+  FROM (SELECT dataset, field, pos, unnest(terms) AS term FROM doc_terms)
+  GROUP BY dataset, field, pos, term
+),
+vocab AS (
+  SELECT t.dataset, t.field, t.term, count(*) AS df,
+         ln((1.0 + any_value(n.n)) / (1.0 + count(*))) + 1 AS idf
+  FROM tc t JOIN n_docs n USING (dataset)
+  GROUP BY t.dataset, t.field, t.term
+),
+raw AS (
+  SELECT tc.dataset, tc.field, tc.term, tc.pos, tc.n * v.idf AS raw
+  FROM tc JOIN vocab v USING (dataset, field, term)
+),
+weights AS (
+  SELECT dataset, field, term, pos,
+         raw / sqrt(sum(raw * raw) OVER (PARTITION BY dataset, field, pos)) AS weight
+  FROM raw
+)"""
+
+VOCABULARY_SQL = f"WITH {INDEX_CTES}\nSELECT dataset, field, term, df, idf FROM vocab"
+
+TFIDF_WEIGHTS_SQL = f"WITH {INDEX_CTES}\nSELECT dataset, field, term, pos, weight FROM weights"
+
+TERM_COUNTS_SQL = f"WITH {INDEX_CTES}\nSELECT dataset, field, pos, term, n FROM tc"
+
+INDEX_STATS_SQL = f"""WITH {INDEX_CTES}
+SELECT n.dataset, f.field, n.n AS n_docs,
+       (SELECT count(*) FROM doc_terms d WHERE d.dataset = n.dataset AND d.field = f.field
+          AND len(d.terms) > 0) AS n_nonempty,
+       (SELECT count(*) FROM vocab v WHERE v.dataset = n.dataset AND v.field = f.field) AS n_terms
+FROM n_docs n CROSS JOIN (SELECT unnest(['job_description', 'qualification', 'company_info']) AS field) f"""
+
+TOP_TERMS_SQL = f"""WITH {INDEX_CTES}
+SELECT dataset, field, rank, term, df FROM (
+  SELECT dataset, field, term, df,
+         row_number() OVER (PARTITION BY dataset, field ORDER BY df DESC, term ASC) AS rank
+  FROM vocab) WHERE rank <= 20"""
+
+INVERSE_DOC_FREQ_SQL = f"""WITH {INDEX_CTES}
+SELECT dataset, field, df, count(*) AS n_terms, any_value(idf) AS idf FROM vocab GROUP BY dataset, field, df"""
+
+SEARCH_CTES = f"""{INDEX_CTES},
+q_fields AS (
+  {_unpivot("job_queries", "query_id, dataset", True)}
+),
+q_tokens AS (
+  SELECT query_id, dataset, field, regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields
+),
+q_tf AS (
+  SELECT query_id, dataset, field, term, count(*) / any_value(n_tokens) AS tf
+  FROM (SELECT query_id, dataset, field, len(tokens) AS n_tokens, unnest(tokens) AS term FROM q_tokens)
+  GROUP BY query_id, dataset, field, term
+),
+q_vec AS (
+  SELECT q.query_id, q.dataset, q.field, q.term, q.tf, q.tf * v.idf AS weight
+  FROM q_tf q JOIN vocab v USING (dataset, field, term)
+),
+q_unit AS (
+  SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY query_id, field)) AS qweight FROM q_vec
+),
+supplied AS (SELECT query_id, count(*) AS n_supplied FROM q_fields GROUP BY query_id),
+known AS (SELECT query_id, count(DISTINCT field) AS n_known FROM q_unit GROUP BY query_id),
+valid AS (
+  SELECT jq.query_id, jq.dataset, jq.min_salary, s.n_supplied
+  FROM job_queries jq JOIN supplied s USING (query_id) JOIN known k USING (query_id)
+  WHERE k.n_known = s.n_supplied AND jq.dataset IN (SELECT dataset FROM n_docs)
+),
+cos AS (
+  SELECT q.query_id, q.field, w.pos, sum(q.qweight * w.weight) AS cosine
+  FROM q_unit q JOIN weights w USING (dataset, field, term)
+  GROUP BY q.query_id, q.field, w.pos
+),
+score AS (
+  SELECT c.query_id, c.pos, product(c.cosine) AS score
+  FROM cos c JOIN valid v USING (query_id)
+  GROUP BY c.query_id, c.pos
+  HAVING count(*) = any_value(v.n_supplied)
+),
+all_scores AS (
+  SELECT v.query_id, v.min_salary, p.pos, p.salary_from, coalesce(s.score, 0.0) AS score
+  FROM valid v JOIN postings p ON p.dataset = v.dataset
+  LEFT JOIN score s ON s.query_id = v.query_id AND s.pos = p.pos
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, pos DESC) AS rank
+  FROM all_scores
+)"""
+
+QUERY_VECTOR_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, field, term, tf, weight, qweight FROM q_unit"
+
+FIELD_COSINE_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, field, pos, cosine FROM cos"
+
+COMBINE_SCORES_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, pos, score FROM score"
+
+TOP_K_POSTINGS_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score FROM ranked WHERE rank <= 10"""
+
+FILTER_SALARY_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score, salary_from FROM ranked
+WHERE rank <= 10 AND salary_from >= min_salary"""
+
+SEARCH_POSTINGS_SQL = f"""WITH {SEARCH_CTES}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score, p.company_name, p.job_name,
+       p.salary_from, p.salary_to, p.url
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+SEARCH_NONZERO_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score FROM ranked
+WHERE rank <= 10 AND score <> 0 AND salary_from >= min_salary"""
+
+SEARCH_SALARY_BEFORE_SQL = f"""WITH {SEARCH_CTES},
+eligible AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, pos DESC) AS rank2
+  FROM all_scores WHERE salary_from >= min_salary
+)
+SELECT query_id, CAST(rank2 AS INTEGER) AS rank, pos, score FROM eligible WHERE rank2 <= 10"""
+
+INVALID_QUERIES_SQL = f"""WITH {SEARCH_CTES},
+per_field AS (
+  SELECT f.query_id, f.field,
+         (SELECT count(*) FROM q_unit u WHERE u.query_id = f.query_id AND u.field = f.field) AS n_known,
+         CASE f.field WHEN 'job_description' THEN 1 WHEN 'qualification' THEN 2 ELSE 3 END AS ord
+  FROM q_fields f
+),
+first_missing AS (
+  SELECT query_id, arg_min(field, ord) AS field FROM per_field WHERE n_known = 0 GROUP BY query_id
+)
+SELECT jq.query_id,
+       CASE WHEN jq.dataset NOT IN (SELECT dataset FROM n_docs) THEN 'no_dataset'
+            WHEN s.query_id IS NULL THEN 'no_field'
+            ELSE 'no_known_term' END AS reason,
+       CASE WHEN jq.dataset IN (SELECT dataset FROM n_docs) AND s.query_id IS NOT NULL THEN m.field END AS field
+FROM job_queries jq
+LEFT JOIN supplied s USING (query_id)
+LEFT JOIN first_missing m USING (query_id)
+WHERE jq.dataset NOT IN (SELECT dataset FROM n_docs) OR s.query_id IS NULL OR m.query_id IS NOT NULL"""
+
+QUERY_TERMS_SQL = f"""WITH q_fields AS (
+  {_unpivot("job_queries", "query_id, dataset", True)}
+),
+q_tokens AS (
+  SELECT query_id, field, regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields
+)
+SELECT query_id, field, CAST(i AS INTEGER) AS position, tokens[i] AS token, CAST(len(tokens) AS INTEGER) AS n_tokens
+FROM q_tokens, range(1, len(tokens) + 1) AS t(i)
+UNION ALL
+SELECT query_id, field, 0, NULL, 0 FROM q_tokens WHERE len(tokens) = 0"""
+
+BENCHMARK_SIMILAR_DOCUMENTS_SQL = f"""WITH
+d_terms AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '{TERM_RE}') AS terms FROM documents),
+n AS (SELECT count(*) AS n FROM documents),
+tc AS (SELECT doc_id, term, count(*) AS c FROM (SELECT doc_id, unnest(terms) AS term FROM d_terms) GROUP BY ALL),
+vocab AS (SELECT term, ln((1.0 + any_value(n.n)) / (1.0 + count(*))) + 1 AS idf FROM tc, n GROUP BY term),
+raw AS (SELECT tc.doc_id, tc.term, tc.c * v.idf AS raw FROM tc JOIN vocab v USING (term)),
+w AS (SELECT doc_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight FROM raw),
+q_terms AS (SELECT item_id, regexp_extract_all(lower(coalesce(text, '')), '{TERM_RE}') AS terms FROM benchmark),
+q_tf AS (
+  SELECT item_id, term, count(*) / any_value(n_terms) AS tf
+  FROM (SELECT item_id, len(terms) AS n_terms, unnest(terms) AS term FROM q_terms) GROUP BY item_id, term
+),
+q_vec AS (SELECT q.item_id, q.term, q.tf * v.idf AS weight FROM q_tf q JOIN vocab v USING (term)),
+q_unit AS (SELECT item_id, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY item_id)) AS qw FROM q_vec),
+dots AS (SELECT q.item_id, w.doc_id, sum(q.qw * w.weight) AS score FROM q_unit q JOIN w USING (term) GROUP BY ALL),
+all_scores AS (
+  SELECT q.item_id, d.doc_id, coalesce(s.score, 0.0) AS score
+  FROM (SELECT DISTINCT item_id FROM q_unit) q CROSS JOIN documents d
+  LEFT JOIN dots s ON s.item_id = q.item_id AND s.doc_id = d.doc_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9) DESC, doc_id DESC) AS rank
+  FROM all_scores
+)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 10"""
+
+CAP_POSTINGS_SQL = """SELECT dataset, pos, id FROM (
+  SELECT dataset, pos, id, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS rn FROM postings)
+WHERE rn <= 10000"""
+
+DUPLICATE_POSTING_IDS_SQL = """SELECT dataset, id, count(*) AS n_rows, min(pos) AS first_pos, max(pos) AS last_pos
+FROM postings WHERE id IS NOT NULL GROUP BY dataset, id HAVING count(*) >= 2"""
+
+SELECT_DATASET_SQL = "SELECT dataset, pos, id, url FROM postings WHERE dataset = 'システム開発'"
+
+LATE_CRAWL_MANIFESTS_SQL = """SELECT c.crawl_id, c.dataset, count(*) AS n_overtaken,
+       CAST(floor((epoch_us(any_value(c.arrived_at)) - epoch_us(any_value(c.finished_at))) / 1e6) AS BIGINT)
+         AS lag_seconds
+FROM crawl_runs c JOIN crawl_runs d
+  ON d.dataset = c.dataset AND d.finished_at > c.finished_at AND d.arrived_at < c.arrived_at
+GROUP BY c.crawl_id, c.dataset"""
+
+TOKENIZE_CORPUS_SQL = f"""WITH fields AS (
+  {_unpivot("postings", "dataset, pos", False)}
+),
+toks AS (SELECT dataset, pos, field, regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM fields)
+SELECT dataset, pos, field, CAST(i AS INTEGER) AS position, tokens[i] AS token
+FROM toks, range(1, len(tokens) + 1) AS t(i)"""
+
+# Query name -> reference SQL, for the jobs that have one.
+REFERENCE_SQL = {
+    "vocabulary": VOCABULARY_SQL,
+    "build_index": TFIDF_WEIGHTS_SQL,
+    "term_counts": TERM_COUNTS_SQL,
+    "index_stats": INDEX_STATS_SQL,
+    "top_terms": TOP_TERMS_SQL,
+    "inverse_doc_freq": INVERSE_DOC_FREQ_SQL,
+    "query_terms": QUERY_TERMS_SQL,
+    "query_vector": QUERY_VECTOR_SQL,
+    "field_cosine": FIELD_COSINE_SQL,
+    "combine_scores": COMBINE_SCORES_SQL,
+    "top_k_postings": TOP_K_POSTINGS_SQL,
+    "filter_salary": FILTER_SALARY_SQL,
+    "search_postings": SEARCH_POSTINGS_SQL,
+    "search_nonzero": SEARCH_NONZERO_SQL,
+    "search_salary_before": SEARCH_SALARY_BEFORE_SQL,
+    "invalid_queries": INVALID_QUERIES_SQL,
+    "benchmark_similar_documents": BENCHMARK_SIMILAR_DOCUMENTS_SQL,
+    "cap_postings": CAP_POSTINGS_SQL,
+    "duplicate_posting_ids": DUPLICATE_POSTING_IDS_SQL,
+    "select_dataset": SELECT_DATASET_SQL,
+    "late_crawl_manifests": LATE_CRAWL_MANIFESTS_SQL,
+    "tokenize_corpus": TOKENIZE_CORPUS_SQL,
+}
