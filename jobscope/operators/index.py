@@ -126,7 +126,10 @@ def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
     """
     postings = postings.select("dataset", "pos", *fields)
     if terms is None:
-        terms = posting_terms(postings, fields, dictionary)
+        # Hash the postings by (dataset, pos) once: the term counts and the
+        # per-posting norm window are then computed without another shuffle
+        # of the term pairs, and the tokeniser runs in parallel.
+        terms = posting_terms(postings.repartition("dataset", "pos"), fields, dictionary)
     counts = term_counts(terms)
     vocab = vocabulary(counts, document_counts(postings))
     weights = tfidf_weights(counts, vocab)

@@ -11,14 +11,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read table `name` from `tables_dir` (one Parquet file or folder per table).
 
     Known tables are read with their fixed schema so that column pruning and
     filter push-down reach the Parquet scan and no types are inferred.
+
+    A Parquet row group cannot be split, so a table stored as a few large row
+    groups scans in fewer tasks than there are cores.  With `spread`, such a
+    scan is spread round-robin over the default parallelism; a table stored
+    in many files or row groups (the normal case for large data) already
+    scans in enough tasks and is left alone.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
