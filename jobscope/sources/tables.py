@@ -33,3 +33,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read table `name` as a file stream with its fixed schema.
+
+    The path is given as a one-match glob so that a table stored as a single
+    Parquet file and one stored as a folder of files both work as a stream
+    source; new files landing under a folder arrive as new micro-batches.
+    """
+    path = table_path(tables_dir, name)
+    glob = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(glob)
