@@ -101,3 +101,9 @@ def invalid_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     qvec = sr.query_vector(tokens, vocab)
     return (sr.query_validity(queries, tokens, qvec, postings)
             .where(F.col("reason").isNotNull()).select("query_id", "reason", "field"))
+
+
+def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faster top ten per query with bounded work per term; returned scores are exact."""
+    queries, postings = _inputs(spark, tables_dir)
+    return sr.approximate_top_k(queries, postings)
