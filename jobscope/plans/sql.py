@@ -154,6 +154,15 @@ eligible AS (
 )
 SELECT query_id, CAST(rank2 AS INTEGER) AS rank, pos, score FROM eligible WHERE rank2 <= 10"""
 
+# The same search with query tokens lower-cased and re-split like the index.
+_VERBATIM_Q_TOKENS = f"regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields"
+_INDEX_Q_TOKENS = (f"regexp_extract_all(lower(coalesce(array_to_string(regexp_extract_all(text, '{TOKEN_RE}'), ' '),"
+                   f" '')), '{TERM_RE}') AS tokens FROM q_fields")
+SEARCH_INDEX_ANALYZER_SQL = f"""WITH {SEARCH_CTES.replace(_VERBATIM_Q_TOKENS, _INDEX_Q_TOKENS)}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
 INVALID_QUERIES_SQL = f"""WITH {SEARCH_CTES},
 per_field AS (
   SELECT f.query_id, f.field,
@@ -251,6 +260,7 @@ REFERENCE_SQL = {
     "search_postings": SEARCH_POSTINGS_SQL,
     "search_nonzero": SEARCH_NONZERO_SQL,
     "search_salary_before": SEARCH_SALARY_BEFORE_SQL,
+    "search_index_analyzer": SEARCH_INDEX_ANALYZER_SQL,
     "invalid_queries": INVALID_QUERIES_SQL,
     "benchmark_similar_documents": BENCHMARK_SIMILAR_DOCUMENTS_SQL,
     "cap_postings": CAP_POSTINGS_SQL,
