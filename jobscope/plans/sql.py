@@ -220,6 +220,31 @@ ranked AS (
 )
 SELECT item_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 10"""
 
+SIMILAR_POSTINGS_SQL = f"""WITH {INDEX_CTES},
+n_fields AS (SELECT dataset, pos, count(DISTINCT field) AS n_fields FROM weights GROUP BY dataset, pos),
+cos AS (
+  SELECT a.dataset, a.pos, b.pos AS other_pos, a.field, sum(a.weight * b.weight) AS cosine
+  FROM weights a JOIN weights b ON a.dataset = b.dataset AND a.field = b.field AND a.term = b.term
+  WHERE a.pos <> b.pos
+  GROUP BY a.dataset, a.pos, b.pos, a.field
+),
+score AS (
+  SELECT c.dataset, c.pos, c.other_pos, product(c.cosine) AS score
+  FROM cos c JOIN n_fields n USING (dataset, pos)
+  GROUP BY c.dataset, c.pos, c.other_pos
+  HAVING count(*) = any_value(n.n_fields)
+),
+all_scores AS (
+  SELECT n.dataset, n.pos, p.pos AS other_pos, coalesce(s.score, 0.0) AS score
+  FROM n_fields n JOIN postings p ON p.dataset = n.dataset AND p.pos <> n.pos
+  LEFT JOIN score s ON s.dataset = n.dataset AND s.pos = n.pos AND s.other_pos = p.pos
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset, pos ORDER BY round(score, 12) DESC, other_pos DESC) AS rank
+  FROM all_scores
+)
+SELECT dataset, pos, CAST(rank AS INTEGER) AS rank, other_pos, score FROM ranked WHERE rank <= 10"""
+
 CAP_POSTINGS_SQL = """SELECT dataset, pos, id FROM (
   SELECT dataset, pos, id, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS rn FROM postings)
 WHERE rn <= 10000"""
@@ -263,6 +288,7 @@ REFERENCE_SQL = {
     "search_index_analyzer": SEARCH_INDEX_ANALYZER_SQL,
     "invalid_queries": INVALID_QUERIES_SQL,
     "benchmark_similar_documents": BENCHMARK_SIMILAR_DOCUMENTS_SQL,
+    "similar_postings": SIMILAR_POSTINGS_SQL,
     "cap_postings": CAP_POSTINGS_SQL,
     "duplicate_posting_ids": DUPLICATE_POSTING_IDS_SQL,
     "select_dataset": SELECT_DATASET_SQL,

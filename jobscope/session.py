@@ -55,18 +55,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the folder must be set by whoever launches the job, since it
     has to be visible to every executor.  Only a local session gets a fresh
-    private folder when the setting is missing.
+    private folder when the setting is missing; the setting cannot change once
+    the session runs, so that folder is registered with the Spark context.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) that every executor can reach")
         root = tempfile.mkdtemp(prefix="jobscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

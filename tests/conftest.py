@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from jobscope.session import get_session
+from jobscope.session import checkpoint_root, get_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session("jobscope-tests", master="local[4]", shuffle_partitions=4,
                           extra_conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="jobscope-test-"))
+    checkpoint_root(session)
     yield session
     session.stop()
 
