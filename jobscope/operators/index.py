@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import text as tx
 from jobscope.schema import INDEXED_FIELDS
+from jobscope.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -117,12 +118,19 @@ def index_stats(postings: DataFrame, terms: DataFrame, vocab: DataFrame,
 
 
 def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
-              dictionary: Iterable[str] = (), terms: DataFrame | None = None) -> TfidfIndex:
+              dictionary: Iterable[str] = (), terms: DataFrame | None = None,
+              checkpoint_counts: bool = False) -> TfidfIndex:
     """Fit one model per dataset and field over `postings`.
 
     `terms` may be passed when index terms were already derived (for example
     from a stored token table); otherwise they come from the built-in analyser,
     extended with `dictionary` words.
+
+    With `checkpoint_counts`, the term counts -- the costly part: tokenising
+    every text and aggregating its terms -- are written once to the shared
+    checkpoint folder.  Jobs that use the vocabulary and the weights in
+    separate branches then read them instead of tokenising the corpus again,
+    and a lost executor does not send the job back to the raw texts.
     """
     postings = postings.select("dataset", "pos", *fields)
     if terms is None:
@@ -131,6 +139,9 @@ def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
         # of the term pairs, and the tokeniser runs in parallel.
         terms = posting_terms(postings.repartition("dataset", "pos"), fields, dictionary)
     counts = term_counts(terms)
+    if checkpoint_counts:
+        checkpoint_root(postings.sparkSession)
+        counts = counts.checkpoint(eager=True)
     vocab = vocabulary(counts, document_counts(postings))
     weights = tfidf_weights(counts, vocab)
     stats = index_stats(postings, terms, vocab, fields)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from jobscope.functions import text as tx
 from jobscope.operators.index import TfidfIndex, fit_index
 from jobscope.schema import INDEXED_FIELDS
+from jobscope.session import materialize
 
 # Scores are rounded to this many places before ranking, so that sums taken
 # in a different order cannot reorder near-equal postings.
@@ -184,8 +185,13 @@ def rank_postings(valid: DataFrame, qvec: DataFrame, weights: DataFrame, posting
     included).
     """
     valid = valid.where(F.col("reason").isNull()).select("query_id", "dataset", "n_supplied", "min_salary")
-    contrib = (qvec.select("query_id", "field", "term", "qweight")
-               .join(valid, "query_id")
+    # The query side is stored before it meets the weights: its real size then
+    # decides between a broadcast (the weights are scanned in place, never
+    # shuffled by term) and a shuffle join whose hot terms adaptive execution
+    # splits.
+    qside = materialize(qvec.select("query_id", "field", "term", "qweight").join(valid, "query_id"),
+                        "query-terms")
+    contrib = (qside
                .join(weights, ["dataset", "field", "term"])
                .select("query_id", "dataset", "n_supplied", "min_salary", "pos", "field",
                        (F.col("qweight") * F.col("weight")).alias("c")))
@@ -225,7 +231,7 @@ def top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = No
     """``(query_id, rank, pos, score)``: the top `k` per valid query, before any salary filter."""
     dictionary = tuple(dictionary)
     if index is None:
-        index = fit_index(postings, fields, dictionary)
+        index = fit_index(postings, fields, dictionary, checkpoint_counts=True)
     tokens = query_tokens(queries, analyzer, dictionary, fields)
     qvec = query_vector(tokens, index.vocab)
     valid = query_validity(queries, tokens, qvec, postings, fields)
@@ -263,7 +269,7 @@ def search(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = N
         raise ValueError("norm must be 'cosine' or 'frobenius'")
     dictionary = tuple(dictionary)
     if index is None:
-        index = fit_index(postings, fields, dictionary)
+        index = fit_index(postings, fields, dictionary, checkpoint_counts=True)
     tokens = query_tokens(queries, analyzer, dictionary, fields)
     qvec = query_vector(tokens, index.vocab)
     valid = query_validity(queries, tokens, qvec, postings, fields)
@@ -310,7 +316,7 @@ def approximate_top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex
     from every cut list of the query's terms or outside the candidate cut.
     """
     if index is None:
-        index = fit_index(postings, fields)
+        index = fit_index(postings, fields, checkpoint_counts=True)
     tokens = query_tokens(queries, "verbatim", (), fields)
     qvec = query_vector(tokens, index.vocab)
     valid = (query_validity(queries, tokens, qvec, postings, fields)

@@ -91,9 +91,9 @@ def run_build_index(spark: SparkSession, master: DataFrame, out_dir: str | None
     so the stored weights always describe the stored rows.
     """
     out_dir = out_dir or new_work_dir(spark, "index")
-    master.write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/postings")
+    store.partitioned_writer(master, "dataset").parquet(f"{out_dir}/postings")
     snapshot = store.read_snapshot_postings(spark, out_dir)
-    store.write_index(ix.fit_index(snapshot), out_dir)
+    store.write_index(ix.fit_index(snapshot, checkpoint_counts=True), out_dir)
     return out_dir
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import extract as ex
 from jobscope.operators import ingest as ig
+from jobscope.sources import store
 from jobscope.sources.tables import read_table
 from jobscope.session import new_work_dir
 
@@ -170,7 +171,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
         root=out_dir, master=f"{out_dir}/master", quarantine=f"{out_dir}/quarantine",
         missing_links=f"{out_dir}/missing_links", crawl_kept=f"{out_dir}/crawl_kept",
         cap_dropped=f"{out_dir}/cap_dropped")
-    result.master.write.mode("overwrite").partitionBy("dataset").parquet(paths.master)
+    store.partitioned_writer(result.master, "dataset").parquet(paths.master)
     quarantine.write.mode("overwrite").parquet(paths.quarantine)
     ig.missing_detail_pages(links, inp.detail_pages).write.mode("overwrite").parquet(paths.missing_links)
     result.kept.write.mode("overwrite").parquet(paths.crawl_kept)

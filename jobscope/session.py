@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  Adaptive execution turns
 # small sort-merge joins into broadcast joins at run time (after measuring the
@@ -80,3 +80,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage: a lost executor re-reads the stored rows instead
+    of recomputing the whole chain, and a table used by several branches of a
+    plan is computed once.  It also gives the optimizer the real stored size,
+    so a later join broadcasts the table only when it is truly small and
+    otherwise shuffles both sides, with adaptive skew handling.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
