@@ -189,7 +189,8 @@ def latest_by(df: DataFrame, keys: list[str], order: str = "fetched_at") -> Data
 
 def latest_detail_pages(detail_pages: DataFrame) -> DataFrame:
     """``(url, crawl_id, fetched_at, status)``: the newest stored fetch of each URL."""
-    return latest_by(detail_pages.select("url", "crawl_id", "fetched_at", "status"), ["url"])
+    return (latest_by(detail_pages.select("url", "crawl_id", "fetched_at", "status"), ["url"])
+            .select("url", "crawl_id", "fetched_at", "status"))
 
 
 def failure_reasons():

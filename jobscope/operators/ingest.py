@@ -93,7 +93,8 @@ def missing_detail_pages(links: DataFrame, detail_pages: DataFrame) -> DataFrame
     """Distinct ``(crawl_id, url)`` of kept links that no stored fetch answers."""
     fetched = detail_pages.select("url", "crawl_id")
     return (links.select("crawl_id", "url").distinct()
-            .join(fetched, ["url", "crawl_id"], "left_anti"))
+            .join(fetched, ["url", "crawl_id"], "left_anti")
+            .select("crawl_id", "url"))
 
 
 def crawl_postings(resolved: DataFrame, postings: DataFrame, crawl_runs: DataFrame) -> DataFrame:

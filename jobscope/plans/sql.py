@@ -261,6 +261,11 @@ FROM crawl_runs c JOIN crawl_runs d
   ON d.dataset = c.dataset AND d.finished_at > c.finished_at AND d.arrived_at < c.arrived_at
 GROUP BY c.crawl_id, c.dataset"""
 
+LATEST_DETAIL_PAGES_SQL = """SELECT url, crawl_id, fetched_at, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, crawl_id DESC, status DESC) AS rn
+  FROM detail_pages)
+WHERE rn = 1"""
+
 TOKENIZE_CORPUS_SQL = f"""WITH fields AS (
   {_unpivot("postings", "dataset, pos", False)}
 ),
@@ -294,4 +299,5 @@ REFERENCE_SQL = {
     "select_dataset": SELECT_DATASET_SQL,
     "late_crawl_manifests": LATE_CRAWL_MANIFESTS_SQL,
     "tokenize_corpus": TOKENIZE_CORPUS_SQL,
+    "latest_detail_pages": LATEST_DETAIL_PAGES_SQL,
 }
