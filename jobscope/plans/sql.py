@@ -273,6 +273,57 @@ toks AS (SELECT dataset, pos, field, regexp_extract_all(text, '{TOKEN_RE}') AS t
 SELECT dataset, pos, field, CAST(i AS INTEGER) AS position, tokens[i] AS token
 FROM toks, range(1, len(tokens) + 1) AS t(i)"""
 
+DERIVE_POSTING_ID_SQL = r"""WITH u AS (SELECT DISTINCT url FROM detail_pages),
+d AS (SELECT url, replace(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?([^?#]*)', 1), '/', '-') AS dashed
+      FROM u)
+SELECT url, coalesce(nullif(regexp_extract(dashed, '[0-9]+-[0-9]+', 0), ''),
+                     nullif(regexp_extract(dashed, '[\p{L}\p{N}_]+-[0-9]+', 0), '')) AS id
+FROM d"""
+
+# Full-width ASCII forms U+FF01..U+FF5E and the ASCII characters 0xFEE0 lower.
+_FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+_ASCII = "".join(chr(c) for c in range(0x21, 0x7F)).replace("'", "''")
+
+NORMALIZE_WIDTH_SQL = "SELECT dataset, pos, " + ", ".join(
+    f"translate({c}, '{_FULL_WIDTH}', '{_ASCII}') AS {c}"
+    for c in ("job_description", "qualification", "company_info", "skills")) + " FROM postings"
+
+INDEX_TERMS_SQL = f"""WITH {INDEX_CTES}
+SELECT dataset, pos, field, CAST(i AS INTEGER) AS position, terms[i] AS term
+FROM doc_terms, range(1, len(terms) + 1) AS t(i)"""
+
+SEARCH_FROBENIUS_SQL = f"""WITH {SEARCH_CTES},
+nonempty AS (SELECT dataset, field, count(*) AS n_nonempty FROM doc_terms WHERE len(terms) > 0 GROUP BY ALL),
+factor AS (
+  SELECT f.query_id, product(1.0 / sqrt(n.n_nonempty)) AS factor
+  FROM q_fields f JOIN nonempty n USING (dataset, field) GROUP BY f.query_id
+)
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score * x.factor AS score
+FROM ranked r JOIN factor x USING (query_id) JOIN valid v USING (query_id)
+JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+EXPORT_RESULTS_SQL = f"""WITH {SEARCH_CTES}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, p.company_name, p.job_name,
+       CASE WHEN p.salary_from IS NOT NULL AND p.salary_to IS NOT NULL
+            THEN CAST(p.salary_from AS VARCHAR) || '~' || CAST(p.salary_to AS VARCHAR) END AS salary,
+       p.url
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+NEAR_DUPLICATE_POSTINGS_SQL = f"""WITH {INDEX_CTES},
+jd AS (SELECT dataset, term, pos, weight FROM weights WHERE field = 'job_description'),
+pairs AS (
+  SELECT a.dataset, a.pos AS pos_a, b.pos AS pos_b, sum(a.weight * b.weight) AS cosine
+  FROM jd a JOIN jd b ON a.dataset = b.dataset AND a.term = b.term AND a.pos < b.pos
+  GROUP BY a.dataset, a.pos, b.pos
+)
+SELECT p.dataset, p.pos_a, p.pos_b, p.cosine, coalesce(x.id = y.id, false) AS same_id
+FROM pairs p
+JOIN postings x ON x.dataset = p.dataset AND x.pos = p.pos_a
+JOIN postings y ON y.dataset = p.dataset AND y.pos = p.pos_b
+WHERE p.cosine >= 0.95"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "vocabulary": VOCABULARY_SQL,
@@ -300,4 +351,10 @@ REFERENCE_SQL = {
     "late_crawl_manifests": LATE_CRAWL_MANIFESTS_SQL,
     "tokenize_corpus": TOKENIZE_CORPUS_SQL,
     "latest_detail_pages": LATEST_DETAIL_PAGES_SQL,
+    "derive_posting_id": DERIVE_POSTING_ID_SQL,
+    "normalize_width": NORMALIZE_WIDTH_SQL,
+    "index_terms": INDEX_TERMS_SQL,
+    "search_frobenius": SEARCH_FROBENIUS_SQL,
+    "export_results": EXPORT_RESULTS_SQL,
+    "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
 }
