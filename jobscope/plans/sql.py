@@ -324,6 +324,55 @@ JOIN postings x ON x.dataset = p.dataset AND x.pos = p.pos_a
 JOIN postings y ON y.dataset = p.dataset AND y.pos = p.pos_b
 WHERE p.cosine >= 0.95"""
 
+# Posting links of listing pages: latest fetch per (crawl, page); each h2 whose
+# class list holds the word mttl; the href of its first anchor, if any.
+LINKS_CTES = """
+latest_pages AS (
+  SELECT crawl_id, dataset, page_no, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY fetched_at DESC) AS rn
+    FROM listing_pages)
+  WHERE rn = 1
+),
+headings AS (
+  SELECT crawl_id, dataset, page_no,
+         regexp_extract_all(html, '<h2\\s[^>]*class\\s*=\\s*"(?:[^"]*\\s)?mttl(?:\\s[^"]*)?"[^>]*>(?s:.*?)</h2>', 0)
+           AS hs
+  FROM latest_pages
+),
+heading_hrefs AS (
+  SELECT crawl_id, dataset, page_no, i,
+         regexp_extract(regexp_extract(hs[i], '<a(?:\\s[^>]*)?>', 0), 'href\\s*=\\s*"([^"]*)"', 1) AS href,
+         regexp_matches(regexp_extract(hs[i], '<a(?:\\s[^>]*)?>', 0), 'href\\s*=') AS has_href
+  FROM headings, range(1, len(hs) + 1) AS t(i)
+),
+links AS (
+  SELECT crawl_id, dataset, page_no,
+         row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY i) AS link_pos,
+         'https://jobs.example.jp' || href AS url
+  FROM heading_hrefs WHERE has_href
+)"""
+
+EXTRACT_LINKS_SQL = f"""WITH {LINKS_CTES}
+SELECT crawl_id, dataset, CAST(page_no AS INTEGER) AS page_no, CAST(link_pos AS INTEGER) AS link_pos, url
+FROM links"""
+
+LIMIT_PAGES_SQL = f"""WITH {LINKS_CTES},
+pages AS (SELECT DISTINCT crawl_id, page_no FROM listing_pages),
+per_page AS (
+  SELECT p.crawl_id, p.page_no, count(l.url) AS n
+  FROM pages p LEFT JOIN links l USING (crawl_id, page_no) GROUP BY p.crawl_id, p.page_no
+),
+numbered AS (
+  SELECT crawl_id, page_no,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY page_no) AS p,
+         coalesce(sum(n) OVER (PARTITION BY crawl_id ORDER BY page_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS links_before
+  FROM per_page
+)
+SELECT n.crawl_id, CAST(n.page_no AS INTEGER) AS page_no, CAST(n.links_before AS BIGINT) AS links_before
+FROM numbered n JOIN crawl_runs c USING (crawl_id)
+WHERE n.p = 1 OR n.links_before + (n.p - 2) < c.budget"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "vocabulary": VOCABULARY_SQL,
@@ -357,4 +406,6 @@ REFERENCE_SQL = {
     "search_frobenius": SEARCH_FROBENIUS_SQL,
     "export_results": EXPORT_RESULTS_SQL,
     "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
+    "extract_links": EXTRACT_LINKS_SQL,
+    "limit_pages": LIMIT_PAGES_SQL,
 }
