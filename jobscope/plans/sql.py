@@ -373,6 +373,35 @@ SELECT n.crawl_id, CAST(n.page_no AS INTEGER) AS page_no, CAST(n.links_before AS
 FROM numbered n JOIN crawl_runs c USING (crawl_id)
 WHERE n.p = 1 OR n.links_before + (n.p - 2) < c.budget"""
 
+# The dictionary tokeniser as one pattern: stripped, distinct words, longest
+# first and regex-escaped, tried before the built-in runs at each point.
+DICTIONARY_CTES = f"""
+dict_words AS (
+  SELECT DISTINCT regexp_replace(word, '^[\\s\\x{{3000}}\\x{{00A0}}]+|[\\s\\x{{3000}}\\x{{00A0}}]+$', '', 'g') AS w
+  FROM user_dictionary WHERE word IS NOT NULL
+),
+dict_pattern AS (
+  SELECT coalesce(string_agg(regexp_replace(w, '([.^$|()\\[\\]{{}}*+?\\\\])', '\\\\\\1', 'g'), '|'
+                             ORDER BY length(w) DESC, w) || '|', '') || '{TOKEN_RE}' AS p
+  FROM dict_words WHERE w <> ''
+)"""
+
+_DICT_TOKEN = "(SELECT p FROM dict_pattern)"
+
+TOKENIZE_WITH_DICTIONARY_SQL = f"""WITH {DICTIONARY_CTES},
+fields AS (
+  {_unpivot("postings", "dataset, pos", False)}
+),
+toks AS (SELECT dataset, pos, field, regexp_extract_all(text, {_DICT_TOKEN}) AS tokens FROM fields)
+SELECT dataset, pos, field, CAST(i AS INTEGER) AS position, tokens[i] AS token
+FROM toks, range(1, len(tokens) + 1) AS t(i)"""
+
+SEARCH_WITH_DICTIONARY_SQL = f"""WITH {DICTIONARY_CTES},
+{SEARCH_CTES.replace(f"'{TOKEN_RE}'", _DICT_TOKEN)}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "vocabulary": VOCABULARY_SQL,
@@ -408,4 +437,6 @@ REFERENCE_SQL = {
     "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
     "extract_links": EXTRACT_LINKS_SQL,
     "limit_pages": LIMIT_PAGES_SQL,
+    "tokenize_with_dictionary": TOKENIZE_WITH_DICTIONARY_SQL,
+    "search_with_dictionary": SEARCH_WITH_DICTIONARY_SQL,
 }
