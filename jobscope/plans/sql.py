@@ -356,7 +356,7 @@ EXTRACT_LINKS_SQL = f"""WITH {LINKS_CTES}
 SELECT crawl_id, dataset, CAST(page_no AS INTEGER) AS page_no, CAST(link_pos AS INTEGER) AS link_pos, url
 FROM links"""
 
-LIMIT_PAGES_SQL = f"""WITH {LINKS_CTES},
+KEPT_PAGES_CTES = f"""{LINKS_CTES},
 pages AS (SELECT DISTINCT crawl_id, page_no FROM listing_pages),
 per_page AS (
   SELECT p.crawl_id, p.page_no, count(l.url) AS n
@@ -368,10 +368,40 @@ numbered AS (
          coalesce(sum(n) OVER (PARTITION BY crawl_id ORDER BY page_no
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS links_before
   FROM per_page
-)
-SELECT n.crawl_id, CAST(n.page_no AS INTEGER) AS page_no, CAST(n.links_before AS BIGINT) AS links_before
-FROM numbered n JOIN crawl_runs c USING (crawl_id)
-WHERE n.p = 1 OR n.links_before + (n.p - 2) < c.budget"""
+),
+kept_pages AS (
+  SELECT n.crawl_id, n.page_no, n.links_before
+  FROM numbered n JOIN crawl_runs c USING (crawl_id)
+  WHERE n.p = 1 OR n.links_before + (n.p - 2) < c.budget
+),
+kept_links AS (SELECT l.* FROM links l JOIN kept_pages k USING (crawl_id, page_no))"""
+
+LIMIT_PAGES_SQL = f"""WITH {KEPT_PAGES_CTES}
+SELECT crawl_id, CAST(page_no AS INTEGER) AS page_no, CAST(links_before AS BIGINT) AS links_before
+FROM kept_pages"""
+
+RESOLVE_LINKS_SQL = f"""WITH {KEPT_PAGES_CTES},
+latest_fetch AS (SELECT url, crawl_id, max(fetched_at) AS fetched_at FROM detail_pages GROUP BY url, crawl_id)
+SELECT l.crawl_id, row_number() OVER (PARTITION BY l.crawl_id ORDER BY l.page_no, l.link_pos) AS seq,
+       l.url, f.fetched_at
+FROM kept_links l JOIN latest_fetch f USING (url, crawl_id)"""
+
+MISSING_DETAIL_PAGES_SQL = f"""WITH {KEPT_PAGES_CTES}
+SELECT DISTINCT l.crawl_id, l.url FROM kept_links l
+WHERE NOT EXISTS (SELECT 1 FROM detail_pages d WHERE d.url = l.url AND d.crawl_id = l.crawl_id)"""
+
+MASTER_CSV_ROUNDTRIP_SQL = """SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS row_no, pos,
+       nullif(id, '') AS id, nullif(company_name, '') AS company_name, nullif(job_name, '') AS job_name,
+       nullif(company_info, '') AS company_info, nullif(job_description, '') AS job_description,
+       nullif(qualification, '') AS qualification, nullif(skills, '') AS skills,
+       nullif(job_location, '') AS job_location, salary_from, salary_to, nullif(url, '') AS url
+FROM postings"""
+
+TOKENIZE_POSTINGS_SQL = f"""SELECT dataset, pos, id,
+       regexp_extract_all(job_description, '{TOKEN_RE}') AS job_description,
+       regexp_extract_all(qualification, '{TOKEN_RE}') AS qualification,
+       regexp_extract_all(company_info, '{TOKEN_RE}') AS company_info
+FROM postings"""
 
 # The dictionary tokeniser as one pattern: stripped, distinct words, longest
 # first and regex-escaped, tried before the built-in runs at each point.
@@ -437,6 +467,10 @@ REFERENCE_SQL = {
     "near_duplicate_postings": NEAR_DUPLICATE_POSTINGS_SQL,
     "extract_links": EXTRACT_LINKS_SQL,
     "limit_pages": LIMIT_PAGES_SQL,
+    "resolve_links": RESOLVE_LINKS_SQL,
+    "missing_detail_pages": MISSING_DETAIL_PAGES_SQL,
+    "master_csv_roundtrip": MASTER_CSV_ROUNDTRIP_SQL,
+    "tokenize_postings": TOKENIZE_POSTINGS_SQL,
     "tokenize_with_dictionary": TOKENIZE_WITH_DICTIONARY_SQL,
     "search_with_dictionary": SEARCH_WITH_DICTIONARY_SQL,
 }
