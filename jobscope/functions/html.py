@@ -21,9 +21,9 @@ _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 # Named character references decoded in text values; "&amp;" goes last so
 # that "&amp;lt;" becomes "&lt;" and not "<".
 NAMED_ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", " "),
+    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
     ("&copy;", "©"), ("&reg;", "®"), ("&yen;", "¥"), ("&times;", "×"),
-    ("&hellip;", "…"), ("&ndash;", "–"), ("&mdash;", "—"), ("&amp;", "&"),
+    ("&hellip;", "…"), ("&ndash;", "–"), ("&mdash;", "—"), ("&middot;", "·"), ("&amp;", "&"),
 )
 _NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 _SPLIT = "\u0001"

@@ -432,6 +432,94 @@ SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
 FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
 WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
 
+
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
+# Named references that occur in stored pages, "&amp;" last.
+_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
+             ("&copy;", "©"), ("&middot;", "·"), ("&amp;", "&"))
+
+# Unicode white space (as Python's str.strip sees it) in RE2 syntax.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _decode(expr: str) -> str:
+    for entity, char in _ENTITIES:
+        expr = f"replace({expr}, {_lit(entity)}, {_lit(char)})"
+    return expr
+
+
+def _strip_tags(expr: str) -> str:
+    return f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+
+
+def _clean(expr: str) -> str:
+    return f"replace(regexp_replace({expr}, {_lit(f'^{_WS}+|{_WS}+$')}, '', 'g'), '　', '')"
+
+
+def _class_holds(word: str) -> str:
+    return r"""\bclass\s*=\s*["'](?:[^"']*\s)?""" + word + r"""(?:\s[^"']*)?["']"""
+
+
+def _element_text(html: str, pattern: str) -> str:
+    text = _decode(_strip_tags(f"regexp_extract({html}, {_lit(pattern)}, 1)"))
+    return f"CASE WHEN regexp_matches({html}, {_lit(pattern)}) THEN nullif({text}, '') END"
+
+
+_COMPANY = r"(?is)<p\b[^>]*" + _class_holds("cmpname") + r"[^>]*>(.*?)</p\s*>"
+_TITLE = r"(?is)<h1\b[^>]*" + _class_holds("mttl") + r"[^>]*>(.*?)</h1\s*>"
+_ANY_H1 = r"(?is)<h1(?:\s[^>]*)?>(.*?)</h1\s*>"
+_DEFINITIONS = r"(?is)<div\b[^>]*" + _class_holds("recruitcov2") + r"[^>]*>.*?</div\s*>"
+
+EXTRACT_HEADERS_SQL = f"""SELECT url, fetched_at, {_element_text("html", _COMPANY)} AS company_name,
+       {_element_text("html", _TITLE)} AS job_name
+FROM detail_pages"""
+
+SHARED_PAGES_IDS_SQL = DERIVE_POSTING_ID_SQL.replace(
+    "WITH u AS (SELECT DISTINCT url FROM detail_pages)", "WITH u AS (SELECT page_id, url, html FROM pages)").replace(
+    "d AS (SELECT url,", "d AS (SELECT page_id, html,").replace(
+    "SELECT url, coalesce(", "SELECT page_id, coalesce(").replace(
+    ") AS id\nFROM d", f") AS id, {_element_text('html', _ANY_H1)} AS title\nFROM d")
+
+
+def _definition(label: str) -> str:
+    pattern = r"(?s)<dt\b[^>]*>" + label + r"</dt\s*>\s*<dd\b[^>]*>(.*?)</dd\s*>"
+    value = _clean(_decode(_strip_tags(f"regexp_extract(block, {_lit(pattern)}, 1)")))
+    return f"CASE WHEN regexp_matches(block, {_lit(pattern)}) THEN {value} END"
+
+
+DEFINITIONS_CTES = f"""
+blocks AS (
+  SELECT url, fetched_at, regexp_extract(html, {_lit(_DEFINITIONS)}, 0) AS block
+  FROM detail_pages WHERE regexp_matches(html, {_lit(_DEFINITIONS)})
+),
+definitions AS (
+  SELECT url, fetched_at, {_definition("応募資格")} AS qualification, {_definition("求めるスキル")} AS skills,
+         {_definition("勤務地")} AS job_location, {_definition("想定給与")} AS salary_text
+  FROM blocks
+)"""
+
+EXTRACT_DEFINITIONS_SQL = f"WITH {DEFINITIONS_CTES}\nSELECT * FROM definitions"
+
+_SALARY = "^([0-9]+)万円～([0-9]+)万円"
+PARSE_SALARY_RANGE_SQL = f"""WITH {DEFINITIONS_CTES},
+t AS (SELECT url, fetched_at, salary_text, translate(salary_text, '０１２３４５６７８９', '0123456789') AS s
+      FROM definitions),
+m AS (
+  SELECT url, fetched_at, salary_text,
+         CASE WHEN regexp_matches(s, '{_SALARY}') THEN TRY_CAST(regexp_extract(s, '{_SALARY}', 1) AS INTEGER) END AS lo,
+         CASE WHEN regexp_matches(s, '{_SALARY}') THEN TRY_CAST(regexp_extract(s, '{_SALARY}', 2) AS INTEGER) END AS hi
+  FROM t
+)
+SELECT url, fetched_at,
+       CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN lo END AS salary_from,
+       CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN hi END AS salary_to,
+       salary_text IS NOT NULL AND NOT (lo IS NOT NULL AND hi IS NOT NULL) AS error
+FROM m"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "vocabulary": VOCABULARY_SQL,
@@ -471,6 +559,10 @@ REFERENCE_SQL = {
     "missing_detail_pages": MISSING_DETAIL_PAGES_SQL,
     "master_csv_roundtrip": MASTER_CSV_ROUNDTRIP_SQL,
     "tokenize_postings": TOKENIZE_POSTINGS_SQL,
+    "extract_headers": EXTRACT_HEADERS_SQL,
+    "shared_pages_ids": SHARED_PAGES_IDS_SQL,
+    "extract_definitions": EXTRACT_DEFINITIONS_SQL,
+    "parse_salary_range": PARSE_SALARY_RANGE_SQL,
     "tokenize_with_dictionary": TOKENIZE_WITH_DICTIONARY_SQL,
     "search_with_dictionary": SEARCH_WITH_DICTIONARY_SQL,
 }
