@@ -101,13 +101,16 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     return raw.select("dataset", "field", "term", "pos", (F.col("raw") / norm).alias("weight"))
 
 
-def index_stats(postings: DataFrame, terms: DataFrame, vocab: DataFrame,
+def index_stats(postings: DataFrame, counts: DataFrame, vocab: DataFrame,
                 fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
-    """``(dataset, field, n_docs, n_nonempty, n_terms)`` for every dataset and field."""
+    """``(dataset, field, n_docs, n_nonempty, n_terms)`` for every dataset and field.
+
+    A posting field is non-empty when it has at least one term count.
+    """
     n_docs = document_counts(postings)
     field_list = F.array(*[F.lit(f) for f in fields])
     grid = n_docs.select("dataset", F.explode(field_list).alias("field"), "n_docs")
-    nonempty = (terms.where(F.size("terms") > 0)
+    nonempty = (counts.groupBy("dataset", "field", "pos").agg(F.lit(1).alias("_one"))
                 .groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("n_nonempty")))
     sizes = vocab.groupBy("dataset", "field").agg(F.count(F.lit(1)).alias("n_terms"))
     return (grid.join(nonempty, ["dataset", "field"], "left")
@@ -119,12 +122,14 @@ def index_stats(postings: DataFrame, terms: DataFrame, vocab: DataFrame,
 
 def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
               dictionary: Iterable[str] = (), terms: DataFrame | None = None,
-              checkpoint_counts: bool = False) -> TfidfIndex:
+              checkpoint_counts: bool = False, counts: DataFrame | None = None) -> TfidfIndex:
     """Fit one model per dataset and field over `postings`.
 
     `terms` may be passed when index terms were already derived (for example
     from a stored token table); otherwise they come from the built-in analyser,
-    extended with `dictionary` words.
+    extended with `dictionary` words.  `counts` (``term_counts`` rows keyed by
+    the postings' ``pos``) skips tokenising altogether, as when a refresh
+    carries the counts of unchanged postings over from the previous index.
 
     With `checkpoint_counts`, the term counts -- the costly part: tokenising
     every text and aggregating its terms -- are written once to the shared
@@ -133,21 +138,38 @@ def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
     and a lost executor does not send the job back to the raw texts.
     """
     postings = postings.select("dataset", "pos", *fields)
-    if terms is None:
-        # Hash the postings by (dataset, pos) once: the term counts and the
-        # per-posting norm window are then computed without another shuffle
-        # of the term pairs, and the tokeniser runs in parallel.
-        terms = posting_terms(postings.repartition("dataset", "pos"), fields, dictionary)
-    counts = term_counts(terms)
-    if checkpoint_counts:
-        checkpoint_root(postings.sparkSession)
-        counts = counts.checkpoint(eager=True)
+    if counts is None:
+        if terms is None:
+            # Hash the postings by (dataset, pos) once: the term counts and
+            # the per-posting norm window are then computed without another
+            # shuffle of the term pairs, and the tokeniser runs in parallel.
+            terms = posting_terms(postings.repartition("dataset", "pos"), fields, dictionary)
+        counts = term_counts(terms)
+        if checkpoint_counts:
+            checkpoint_root(postings.sparkSession)
+            counts = counts.checkpoint(eager=True)
+    counts = counts.where(F.col("field").isin(*fields))
     vocab = vocabulary(counts, document_counts(postings))
     weights = tfidf_weights(counts, vocab)
-    stats = index_stats(postings, terms, vocab, fields)
+    stats = index_stats(postings, counts, vocab, fields)
     return TfidfIndex(vocab=vocab, weights=weights, stats=stats)
 
 
+def carry_counts(previous: DataFrame, moved: DataFrame, master: DataFrame,
+                 fields: Sequence[str] = INDEXED_FIELDS, dictionary: Iterable[str] = ()) -> DataFrame:
+    """Term counts of a new master from the counts of the one it was derived from.
+
+    `moved` maps ``(dataset, old_pos)`` of every carried-over row to its
+    ``new_pos``.  Those rows keep their stored counts under the new position;
+    only the rows of `master` that are not carried over are tokenised.
+    """
+    carried = (previous.join(moved.withColumnRenamed("old_pos", "pos"), ["dataset", "pos"])
+               .select("dataset", "field", F.col("new_pos").alias("pos"), "term", "n"))
+    fresh = master.join(moved.select("dataset", F.col("new_pos").alias("pos")), ["dataset", "pos"], "left_anti")
+    return carried.unionByName(term_counts(posting_terms(fresh.select("dataset", "pos", *fields),
+                                                         fields, dictionary)))
+
+
 def idf_table(vocab: DataFrame) -> DataFrame:
     """``(dataset, field, df, n_terms, idf)``: how IDF falls with document frequency."""
     return (vocab.groupBy("dataset", "field", "df")

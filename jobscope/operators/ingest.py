@@ -287,6 +287,7 @@ class IngestResult:
     """Outcome of applying crawls: the new master and what each crawl did."""
 
     master: DataFrame     # dataset, row_no, pos, id, ... url
+    moved: DataFrame      # dataset, old_pos, new_pos of every carried-over master row
     kept: DataFrame       # crawl_id, dataset, n_kept
     dropped: DataFrame    # crawl_id, merged_row_no, dataset, id, url, is_new
     plan: DataFrame       # raw fold output (segments, kept counts, dropped ranges)
@@ -342,10 +343,12 @@ def apply_crawls(master: DataFrame, cposts: DataFrame, crawl_order: DataFrame, *
     plan = plan.checkpoint()
 
     segments = plan.where(F.col("kind") == "segment")
-    from_master = (ranked_master
-                   .join(segments.where("is_master").select("dataset", "start", "length"), "dataset")
-                   .where(F.col("r") <= F.col("length"))
-                   .select("dataset", (F.col("start") + F.col("r") - 1).alias("row_no"), *posting_cols))
+    carried = (ranked_master
+               .join(segments.where("is_master").select("dataset", "start", "length"), "dataset")
+               .where(F.col("r") <= F.col("length"))
+               .withColumn("row_no", F.col("start") + F.col("r") - 1))
+    from_master = carried.select("dataset", "row_no", *posting_cols)
+    moved = carried.select("dataset", F.col("pos").alias("old_pos"), F.col("row_no").cast("bigint").alias("new_pos"))
     from_crawls = (cposts
                    .join(segments.where(~F.col("is_master"))
                          .select(F.col("source").alias("crawl_id"), "start", "length"), "crawl_id")
@@ -357,7 +360,7 @@ def apply_crawls(master: DataFrame, cposts: DataFrame, crawl_order: DataFrame, *
     kept = (plan.where(F.col("kind") == "kept")
             .select("crawl_id", "dataset", F.col("length").alias("n_kept")))
     dropped = _dropped_rows(plan.where(F.col("kind") == "dropped"), ranked_master, cposts)
-    return IngestResult(master=new_master, kept=kept, dropped=dropped, plan=plan)
+    return IngestResult(master=new_master, moved=moved, kept=kept, dropped=dropped, plan=plan)
 
 
 # Row ranges are matched to rows through fixed-width bins of source rows, so

@@ -84,16 +84,24 @@ def vocabulary_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.vocabulary_size_estimate(postings(spark, tables_dir))
 
 
-def run_build_index(spark: SparkSession, master: DataFrame, out_dir: str | None = None) -> str:
+def run_build_index(spark: SparkSession, master: DataFrame, out_dir: str | None = None,
+                    counts: DataFrame | None = None) -> str:
     """Fit the index on `master` and store it with the master snapshot; returns the folder.
 
     The snapshot is written first and the index is fitted on the written copy,
-    so the stored weights always describe the stored rows.
+    so the stored weights always describe the stored rows.  The term counts
+    are stored too: they are the costly part of a fit, and a later refresh
+    carries them over for the rows it keeps.  `counts`, keyed by the
+    snapshot's ``pos``, replaces tokenising the snapshot.
     """
     out_dir = out_dir or new_work_dir(spark, "index")
     store.partitioned_writer(master, "dataset").parquet(f"{out_dir}/postings")
     snapshot = store.read_snapshot_postings(spark, out_dir)
-    store.write_index(ix.fit_index(snapshot, checkpoint_counts=True), out_dir)
+    if counts is None:
+        counts = ix.term_counts(ix.posting_terms(snapshot.repartition("dataset", "pos")))
+    store.write_counts(counts, out_dir)
+    index = ix.fit_index(snapshot, counts=store.read_counts(spark, out_dir))
+    store.write_index(index, out_dir)
     return out_dir
 
 
