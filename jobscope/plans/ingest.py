@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import extract as ex
 from jobscope.operators import ingest as ig
+from jobscope.plans.extraction import LINKS_CTES
+from jobscope.session import new_work_dir
 from jobscope.sources import store
 from jobscope.sources.tables import read_table
-from jobscope.session import new_work_dir
 
 DEFAULT_KEYWORD = "システム開発"
 
@@ -203,3 +204,86 @@ def ingest_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cap_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the 10,000-row cap removed while ingesting all crawls."""
     return spark.read.parquet(run_ingest(spark, tables_dir).cap_dropped)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the stored tables registered as views under
+# their own names.  Each constant states independently what one job above
+# returns, naively (every posting ranked for every query); the tests
+# compare the jobs with it, and the jobs never run it.
+# --------------------------------------------------------------------------
+
+CAP_POSTINGS_SQL = """SELECT dataset, pos, id FROM (
+  SELECT dataset, pos, id, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS rn FROM postings)
+WHERE rn <= 10000"""
+
+
+DUPLICATE_POSTING_IDS_SQL = """SELECT dataset, id, count(*) AS n_rows, min(pos) AS first_pos, max(pos) AS last_pos
+FROM postings WHERE id IS NOT NULL GROUP BY dataset, id HAVING count(*) >= 2"""
+
+
+SELECT_DATASET_SQL = "SELECT dataset, pos, id, url FROM postings WHERE dataset = 'システム開発'"
+
+
+LATE_CRAWL_MANIFESTS_SQL = """SELECT c.crawl_id, c.dataset, count(*) AS n_overtaken,
+       CAST(floor((epoch_us(any_value(c.arrived_at)) - epoch_us(any_value(c.finished_at))) / 1e6) AS BIGINT)
+         AS lag_seconds
+FROM crawl_runs c JOIN crawl_runs d
+  ON d.dataset = c.dataset AND d.finished_at > c.finished_at AND d.arrived_at < c.arrived_at
+GROUP BY c.crawl_id, c.dataset"""
+
+
+LATEST_DETAIL_PAGES_SQL = """SELECT url, crawl_id, fetched_at, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, crawl_id DESC, status DESC) AS rn
+  FROM detail_pages)
+WHERE rn = 1"""
+
+
+KEPT_PAGES_CTES = f"""{LINKS_CTES},
+pages AS (SELECT DISTINCT crawl_id, page_no FROM listing_pages),
+per_page AS (
+  SELECT p.crawl_id, p.page_no, count(l.url) AS n
+  FROM pages p LEFT JOIN links l USING (crawl_id, page_no) GROUP BY p.crawl_id, p.page_no
+),
+numbered AS (
+  SELECT crawl_id, page_no,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY page_no) AS p,
+         coalesce(sum(n) OVER (PARTITION BY crawl_id ORDER BY page_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS links_before
+  FROM per_page
+),
+kept_pages AS (
+  SELECT n.crawl_id, n.page_no, n.links_before
+  FROM numbered n JOIN crawl_runs c USING (crawl_id)
+  WHERE n.p = 1 OR n.links_before + (n.p - 2) < c.budget
+),
+kept_links AS (SELECT l.* FROM links l JOIN kept_pages k USING (crawl_id, page_no))"""
+
+
+LIMIT_PAGES_SQL = f"""WITH {KEPT_PAGES_CTES}
+SELECT crawl_id, CAST(page_no AS INTEGER) AS page_no, CAST(links_before AS BIGINT) AS links_before
+FROM kept_pages"""
+
+
+RESOLVE_LINKS_SQL = f"""WITH {KEPT_PAGES_CTES},
+latest_fetch AS (SELECT url, crawl_id, max(fetched_at) AS fetched_at FROM detail_pages GROUP BY url, crawl_id)
+SELECT l.crawl_id, row_number() OVER (PARTITION BY l.crawl_id ORDER BY l.page_no, l.link_pos) AS seq,
+       l.url, f.fetched_at
+FROM kept_links l JOIN latest_fetch f USING (url, crawl_id)"""
+
+
+MISSING_DETAIL_PAGES_SQL = f"""WITH {KEPT_PAGES_CTES}
+SELECT DISTINCT l.crawl_id, l.url FROM kept_links l
+WHERE NOT EXISTS (SELECT 1 FROM detail_pages d WHERE d.url = l.url AND d.crawl_id = l.crawl_id)"""
+
+# Query name -> reference SQL, for the jobs of this module that have one.
+REFERENCE_SQL = {
+    "cap_postings": CAP_POSTINGS_SQL,
+    "duplicate_posting_ids": DUPLICATE_POSTING_IDS_SQL,
+    "select_dataset": SELECT_DATASET_SQL,
+    "late_crawl_manifests": LATE_CRAWL_MANIFESTS_SQL,
+    "latest_detail_pages": LATEST_DETAIL_PAGES_SQL,
+    "limit_pages": LIMIT_PAGES_SQL,
+    "resolve_links": RESOLVE_LINKS_SQL,
+    "missing_detail_pages": MISSING_DETAIL_PAGES_SQL,
+}

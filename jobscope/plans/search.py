@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import index as ix
 from jobscope.operators import search as sr
-from jobscope.plans.index import user_dictionary
+from jobscope.plans.index import (DICTIONARY_CTES, DICTIONARY_TOKEN_SQL, INDEX_CTES, TERM_RE, TOKEN_RE,
+                                   fields_union_sql, user_dictionary)
 from jobscope.sources.tables import read_table
 
 
@@ -107,3 +108,189 @@ def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faster top ten per query with bounded work per term; returned scores are exact."""
     queries, postings = _inputs(spark, tables_dir)
     return sr.approximate_top_k(queries, postings)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the stored tables registered as views under
+# their own names.  Each constant states independently what one job above
+# returns, naively (every posting ranked for every query); the tests
+# compare the jobs with it, and the jobs never run it.
+# --------------------------------------------------------------------------
+
+SEARCH_CTES = f"""{INDEX_CTES},
+q_fields AS (
+  {fields_union_sql("job_queries", "query_id, dataset", True)}
+),
+q_tokens AS (
+  SELECT query_id, dataset, field, regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields
+),
+q_tf AS (
+  SELECT query_id, dataset, field, term, count(*) / any_value(n_tokens) AS tf
+  FROM (SELECT query_id, dataset, field, len(tokens) AS n_tokens, unnest(tokens) AS term FROM q_tokens)
+  GROUP BY query_id, dataset, field, term
+),
+q_vec AS (
+  SELECT q.query_id, q.dataset, q.field, q.term, q.tf, q.tf * v.idf AS weight
+  FROM q_tf q JOIN vocab v USING (dataset, field, term)
+),
+q_unit AS (
+  SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY query_id, field)) AS qweight FROM q_vec
+),
+supplied AS (SELECT query_id, count(*) AS n_supplied FROM q_fields GROUP BY query_id),
+known AS (SELECT query_id, count(DISTINCT field) AS n_known FROM q_unit GROUP BY query_id),
+valid AS (
+  SELECT jq.query_id, jq.dataset, jq.min_salary, s.n_supplied
+  FROM job_queries jq JOIN supplied s USING (query_id) JOIN known k USING (query_id)
+  WHERE k.n_known = s.n_supplied AND jq.dataset IN (SELECT dataset FROM n_docs)
+),
+cos AS (
+  SELECT q.query_id, q.field, w.pos, sum(q.qweight * w.weight) AS cosine
+  FROM q_unit q JOIN weights w USING (dataset, field, term)
+  GROUP BY q.query_id, q.field, w.pos
+),
+score AS (
+  SELECT c.query_id, c.pos, product(c.cosine) AS score
+  FROM cos c JOIN valid v USING (query_id)
+  GROUP BY c.query_id, c.pos
+  HAVING count(*) = any_value(v.n_supplied)
+),
+all_scores AS (
+  SELECT v.query_id, v.min_salary, p.pos, p.salary_from, coalesce(s.score, 0.0) AS score
+  FROM valid v JOIN postings p ON p.dataset = v.dataset
+  LEFT JOIN score s ON s.query_id = v.query_id AND s.pos = p.pos
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, pos DESC) AS rank
+  FROM all_scores
+)"""
+
+
+QUERY_VECTOR_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, field, term, tf, weight, qweight FROM q_unit"
+
+
+FIELD_COSINE_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, field, pos, cosine FROM cos"
+
+
+COMBINE_SCORES_SQL = f"WITH {SEARCH_CTES}\nSELECT query_id, pos, score FROM score"
+
+
+TOP_K_POSTINGS_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score FROM ranked WHERE rank <= 10"""
+
+
+FILTER_SALARY_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score, salary_from FROM ranked
+WHERE rank <= 10 AND salary_from >= min_salary"""
+
+
+SEARCH_POSTINGS_SQL = f"""WITH {SEARCH_CTES}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score, p.company_name, p.job_name,
+       p.salary_from, p.salary_to, p.url
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+
+SEARCH_NONZERO_SQL = f"""WITH {SEARCH_CTES}
+SELECT query_id, CAST(rank AS INTEGER) AS rank, pos, score FROM ranked
+WHERE rank <= 10 AND score <> 0 AND salary_from >= min_salary"""
+
+
+SEARCH_SALARY_BEFORE_SQL = f"""WITH {SEARCH_CTES},
+eligible AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, pos DESC) AS rank2
+  FROM all_scores WHERE salary_from >= min_salary
+)
+SELECT query_id, CAST(rank2 AS INTEGER) AS rank, pos, score FROM eligible WHERE rank2 <= 10"""
+
+
+# The same search with query tokens lower-cased and re-split like the index.
+_VERBATIM_Q_TOKENS = f"regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields"
+
+
+_INDEX_Q_TOKENS = (f"regexp_extract_all(lower(coalesce(array_to_string(regexp_extract_all(text, '{TOKEN_RE}'), ' '),"
+                   f" '')), '{TERM_RE}') AS tokens FROM q_fields")
+
+
+SEARCH_INDEX_ANALYZER_SQL = f"""WITH {SEARCH_CTES.replace(_VERBATIM_Q_TOKENS, _INDEX_Q_TOKENS)}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+
+INVALID_QUERIES_SQL = f"""WITH {SEARCH_CTES},
+per_field AS (
+  SELECT f.query_id, f.field,
+         (SELECT count(*) FROM q_unit u WHERE u.query_id = f.query_id AND u.field = f.field) AS n_known,
+         CASE f.field WHEN 'job_description' THEN 1 WHEN 'qualification' THEN 2 ELSE 3 END AS ord
+  FROM q_fields f
+),
+first_missing AS (
+  SELECT query_id, arg_min(field, ord) AS field FROM per_field WHERE n_known = 0 GROUP BY query_id
+)
+SELECT jq.query_id,
+       CASE WHEN jq.dataset NOT IN (SELECT dataset FROM n_docs) THEN 'no_dataset'
+            WHEN s.query_id IS NULL THEN 'no_field'
+            ELSE 'no_known_term' END AS reason,
+       CASE WHEN jq.dataset IN (SELECT dataset FROM n_docs) AND s.query_id IS NOT NULL THEN m.field END AS field
+FROM job_queries jq
+LEFT JOIN supplied s USING (query_id)
+LEFT JOIN first_missing m USING (query_id)
+WHERE jq.dataset NOT IN (SELECT dataset FROM n_docs) OR s.query_id IS NULL OR m.query_id IS NOT NULL"""
+
+
+QUERY_TERMS_SQL = f"""WITH q_fields AS (
+  {fields_union_sql("job_queries", "query_id, dataset", True)}
+),
+q_tokens AS (
+  SELECT query_id, field, regexp_extract_all(text, '{TOKEN_RE}') AS tokens FROM q_fields
+)
+SELECT query_id, field, CAST(i AS INTEGER) AS position, tokens[i] AS token, CAST(len(tokens) AS INTEGER) AS n_tokens
+FROM q_tokens, range(1, len(tokens) + 1) AS t(i)
+UNION ALL
+SELECT query_id, field, 0, NULL, 0 FROM q_tokens WHERE len(tokens) = 0"""
+
+
+SEARCH_FROBENIUS_SQL = f"""WITH {SEARCH_CTES},
+nonempty AS (SELECT dataset, field, count(*) AS n_nonempty FROM doc_terms WHERE len(terms) > 0 GROUP BY ALL),
+factor AS (
+  SELECT f.query_id, product(1.0 / sqrt(n.n_nonempty)) AS factor
+  FROM q_fields f JOIN nonempty n USING (dataset, field) GROUP BY f.query_id
+)
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score * x.factor AS score
+FROM ranked r JOIN factor x USING (query_id) JOIN valid v USING (query_id)
+JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+
+EXPORT_RESULTS_SQL = f"""WITH {SEARCH_CTES}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, p.company_name, p.job_name,
+       CASE WHEN p.salary_from IS NOT NULL AND p.salary_to IS NOT NULL
+            THEN CAST(p.salary_from AS VARCHAR) || '~' || CAST(p.salary_to AS VARCHAR) END AS salary,
+       p.url
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+
+SEARCH_WITH_DICTIONARY_SQL = f"""WITH {DICTIONARY_CTES},
+{SEARCH_CTES.replace(f"'{TOKEN_RE}'", DICTIONARY_TOKEN_SQL)}
+SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
+FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
+WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
+
+# Query name -> reference SQL, for the jobs of this module that have one.
+REFERENCE_SQL = {
+    "query_terms": QUERY_TERMS_SQL,
+    "query_vector": QUERY_VECTOR_SQL,
+    "field_cosine": FIELD_COSINE_SQL,
+    "combine_scores": COMBINE_SCORES_SQL,
+    "top_k_postings": TOP_K_POSTINGS_SQL,
+    "filter_salary": FILTER_SALARY_SQL,
+    "search_postings": SEARCH_POSTINGS_SQL,
+    "search_nonzero": SEARCH_NONZERO_SQL,
+    "search_salary_before": SEARCH_SALARY_BEFORE_SQL,
+    "search_index_analyzer": SEARCH_INDEX_ANALYZER_SQL,
+    "invalid_queries": INVALID_QUERIES_SQL,
+    "search_frobenius": SEARCH_FROBENIUS_SQL,
+    "export_results": EXPORT_RESULTS_SQL,
+    "search_with_dictionary": SEARCH_WITH_DICTIONARY_SQL,
+}

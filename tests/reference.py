@@ -14,6 +14,11 @@ TABLES = ("postings", "job_queries", "documents", "benchmark", "crawl_runs", "li
           "detail_pages", "keywords", "user_dictionary", "pages")
 
 
+# Query name -> reference SQL, over every plan module.
+REFERENCE_SQL = {**extraction.REFERENCE_SQL, **ingest.REFERENCE_SQL, **index.REFERENCE_SQL,
+                 **search.REFERENCE_SQL, **similarity.REFERENCE_SQL}
+
+
 def job(name: str):
     for module in (search, index, similarity, ingest, extraction):
         if hasattr(module, name):
