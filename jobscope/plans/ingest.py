@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators import extract as ex
 from jobscope.operators import ingest as ig
-from jobscope.plans.extraction import LINKS_CTES
+from jobscope.plans.extraction import FETCH_REASONS_CTES, LINKS_CTES
 from jobscope.session import new_work_dir
 from jobscope.sources import store
 from jobscope.sources.tables import read_table
@@ -276,6 +276,55 @@ MISSING_DETAIL_PAGES_SQL = f"""WITH {KEPT_PAGES_CTES}
 SELECT DISTINCT l.crawl_id, l.url FROM kept_links l
 WHERE NOT EXISTS (SELECT 1 FROM detail_pages d WHERE d.url = l.url AND d.crawl_id = l.crawl_id)"""
 
+
+# Each crawl's postings in listing order, cut at the first id among the first
+# 50 rows of its dataset's postings.
+CRAWL_KEPT_CTES = f"""{KEPT_PAGES_CTES},
+{FETCH_REASONS_CTES},
+latest_time AS (SELECT url, crawl_id, max(fetched_at) AS fetched_at FROM detail_pages GROUP BY url, crawl_id),
+resolved AS (
+  SELECT l.crawl_id, row_number() OVER (PARTITION BY l.crawl_id ORDER BY l.page_no, l.link_pos) AS seq, l.url
+  FROM kept_links l JOIN latest_time f USING (url, crawl_id)
+),
+crawl_posts AS (
+  SELECT r.crawl_id, c.dataset, r.seq, r.url, f.id, f.company_name, f.salary_from
+  FROM resolved r JOIN fetch_reasons f USING (url, crawl_id) JOIN crawl_runs c USING (crawl_id)
+  WHERE len(list_filter(f.reasons, lambda x: x <> 'salary')) = 0
+),
+head AS (
+  SELECT dataset, id FROM (
+    SELECT dataset, id, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS rn FROM postings)
+  WHERE rn <= 50 AND id IS NOT NULL
+),
+cut AS (
+  SELECT p.crawl_id, min(p.seq) AS cut_seq
+  FROM crawl_posts p JOIN head h ON h.dataset = p.dataset AND h.id = p.id GROUP BY p.crawl_id
+),
+crawl_kept AS (
+  SELECT p.*, row_number() OVER (PARTITION BY p.crawl_id ORDER BY p.seq) AS idx
+  FROM crawl_posts p LEFT JOIN cut c USING (crawl_id)
+  WHERE c.cut_seq IS NULL OR p.seq < c.cut_seq
+)"""
+
+TAKE_UNTIL_SEEN_SQL = f"""WITH {CRAWL_KEPT_CTES}
+SELECT crawl_id, seq, url, id FROM crawl_kept"""
+
+MERGE_POSTINGS_SQL = f"""WITH {CRAWL_KEPT_CTES},
+info AS (
+  SELECT c.crawl_id, c.dataset, c.mode = 'online' AS online,
+         (SELECT count(*) FROM crawl_kept k WHERE k.crawl_id = c.crawl_id) AS n_new,
+         (SELECT count(*) FROM postings p WHERE p.dataset = c.dataset) AS m0
+  FROM crawl_runs c
+),
+ranked_master AS (SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY pos) AS r FROM postings)
+SELECT i.crawl_id, CAST(CASE WHEN i.online THEN i.n_new + m.r ELSE m.r END AS BIGINT) AS row_no,
+       m.id, m.url, m.company_name, m.salary_from
+FROM info i JOIN ranked_master m ON m.dataset = i.dataset
+UNION ALL
+SELECT k.crawl_id, CAST(CASE WHEN i.online THEN k.idx ELSE i.m0 + k.idx END AS BIGINT) AS row_no,
+       k.id, k.url, k.company_name, k.salary_from
+FROM crawl_kept k JOIN info i USING (crawl_id)"""
+
 # Query name -> reference SQL, for the jobs of this module that have one.
 REFERENCE_SQL = {
     "cap_postings": CAP_POSTINGS_SQL,
@@ -286,4 +335,6 @@ REFERENCE_SQL = {
     "limit_pages": LIMIT_PAGES_SQL,
     "resolve_links": RESOLVE_LINKS_SQL,
     "missing_detail_pages": MISSING_DETAIL_PAGES_SQL,
+    "take_until_seen": TAKE_UNTIL_SEEN_SQL,
+    "merge_postings": MERGE_POSTINGS_SQL,
 }
