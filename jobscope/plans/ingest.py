@@ -325,6 +325,17 @@ SELECT k.crawl_id, CAST(CASE WHEN i.online THEN k.idx ELSE i.m0 + k.idx END AS B
        k.id, k.url, k.company_name, k.salary_from
 FROM crawl_kept k JOIN info i USING (crawl_id)"""
 
+CRAWL_SUMMARY_SQL = f"""WITH {CRAWL_KEPT_CTES}
+SELECT c.crawl_id, c.dataset,
+       (SELECT count(*) FROM kept_pages k WHERE k.crawl_id = c.crawl_id) AS pages_kept,
+       (SELECT count(*) FROM kept_links l WHERE l.crawl_id = c.crawl_id) AS links,
+       (SELECT count(*) FROM resolved r WHERE r.crawl_id = c.crawl_id) AS fetched,
+       (SELECT count(*) FROM crawl_posts p WHERE p.crawl_id = c.crawl_id) AS postings,
+       (SELECT count(*) FROM resolved r WHERE r.crawl_id = c.crawl_id)
+         - (SELECT count(*) FROM crawl_posts p WHERE p.crawl_id = c.crawl_id) AS quarantined,
+       (SELECT count(*) FROM crawl_kept k WHERE k.crawl_id = c.crawl_id) AS kept
+FROM crawl_runs c"""
+
 # Query name -> reference SQL, for the jobs of this module that have one.
 REFERENCE_SQL = {
     "cap_postings": CAP_POSTINGS_SQL,
@@ -337,4 +348,5 @@ REFERENCE_SQL = {
     "missing_detail_pages": MISSING_DETAIL_PAGES_SQL,
     "take_until_seen": TAKE_UNTIL_SEEN_SQL,
     "merge_postings": MERGE_POSTINGS_SQL,
+    "crawl_summary": CRAWL_SUMMARY_SQL,
 }
