@@ -296,6 +296,31 @@ def export_results(results: DataFrame) -> DataFrame:
             .orderBy("query_id", "rank"))
 
 
+def term_coverage(queries: DataFrame, vocab: DataFrame, dictionary: Iterable[str] = (),
+                  fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """``(dataset, field, analyzer, n_tokens, n_known, known_share)`` over all query tokens.
+
+    For each analyser, every token of every supplied query field is looked up
+    in its dataset's vocabulary for that field.  A low share under
+    ``verbatim`` against a high one under ``index`` means users type Latin
+    terms in a case or width the index does not keep.  One aggregation per
+    (dataset, field, analyser), combined map-side; the vocabulary join is on
+    the full term key, so no group holds a dataset's tokens.
+    """
+    per_analyzer = []
+    for analyzer in ANALYZERS:
+        tokens = query_tokens(queries, analyzer, dictionary, fields)
+        per_analyzer.append(tokens.select("dataset", "field", F.lit(analyzer).alias("analyzer"),
+                                          F.explode("tokens").alias("term")))
+    toks = per_analyzer[0].unionByName(per_analyzer[1])
+    known = vocab.select("dataset", "field", "term", F.lit(1).alias("_known"))
+    return (toks.join(known, ["dataset", "field", "term"], "left")
+            .groupBy("dataset", "field", "analyzer")
+            .agg(F.count(F.lit(1)).alias("n_tokens"), F.count("_known").alias("n_known"))
+            .select("dataset", "field", "analyzer", "n_tokens", "n_known",
+                    (F.col("n_known") / F.col("n_tokens")).alias("known_share")))
+
+
 def approximate_top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = None, *,
                       k: int = 10, list_size: int = 1000, candidates: int = 100,
                       fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:

@@ -104,6 +104,12 @@ def invalid_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()).select("query_id", "reason", "field"))
 
 
+def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of query tokens each dataset's vocabulary knows, per field and analyser."""
+    queries, postings = _inputs(spark, tables_dir)
+    return sr.term_coverage(queries, ix.fit_index(postings).vocab)
+
+
 def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faster top ten per query with bounded work per term; returned scores are exact."""
     queries, postings = _inputs(spark, tables_dir)
@@ -277,8 +283,29 @@ SELECT r.query_id, CAST(r.rank AS INTEGER) AS rank, r.pos, r.score
 FROM ranked r JOIN valid v USING (query_id) JOIN postings p ON p.dataset = v.dataset AND p.pos = r.pos
 WHERE r.rank <= 10 AND p.salary_from >= r.min_salary"""
 
+QUERY_TERM_COVERAGE_SQL = f"""WITH {INDEX_CTES},
+q_fields AS (
+  {fields_union_sql("job_queries", "query_id, dataset", True)}
+),
+q_tokens AS (
+  SELECT dataset, field, regexp_extract_all(text, '{TOKEN_RE}') AS verbatim_tokens,
+         regexp_extract_all(lower(array_to_string(regexp_extract_all(text, '{TOKEN_RE}'), ' ')), '{TERM_RE}')
+           AS index_tokens
+  FROM q_fields
+),
+q_all AS (
+  SELECT dataset, field, 'verbatim' AS analyzer, unnest(verbatim_tokens) AS term FROM q_tokens
+  UNION ALL
+  SELECT dataset, field, 'index' AS analyzer, unnest(index_tokens) AS term FROM q_tokens
+)
+SELECT q.dataset, q.field, q.analyzer, count(*) AS n_tokens, count(v.term) AS n_known,
+       count(v.term) / count(*) AS known_share
+FROM q_all q LEFT JOIN vocab v ON v.dataset = q.dataset AND v.field = q.field AND v.term = q.term
+GROUP BY q.dataset, q.field, q.analyzer"""
+
 # Query name -> reference SQL, for the jobs of this module that have one.
 REFERENCE_SQL = {
+    "query_term_coverage": QUERY_TERM_COVERAGE_SQL,
     "query_terms": QUERY_TERMS_SQL,
     "query_vector": QUERY_VECTOR_SQL,
     "field_cosine": FIELD_COSINE_SQL,
