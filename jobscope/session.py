@@ -89,9 +89,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     of recomputing the whole chain, and a table used by several branches of a
     plan is computed once.  It also gives the optimizer the real stored size,
     so a later join broadcasts the table only when it is truly small and
-    otherwise shuffles both sides, with adaptive skew handling.
+    otherwise shuffles both sides, with adaptive skew handling.  The folder is
+    removed when the session's JVM ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(stored)
     return spark.read.parquet(path)

@@ -8,6 +8,10 @@ import pytest
 
 from jobscope.session import checkpoint_root, get_session
 
+# Python workers import the package too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark():
