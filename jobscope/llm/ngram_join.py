@@ -1,8 +1,9 @@
 """Link texts that share most of their word n-grams: a grouped prefix join.
 
-Two sets with a Jaccard similarity of at least t share one of their first
-n - ceil(t * n) + 1 members, whatever total order "first" refers to.  Here the
-members rare in the corpus come first, so few unrelated texts meet.
+Two sets with a Jaccard similarity of at least t share k of their first
+n - ceil(t * n) + k members, whatever total order "first" refers to.  Here the
+members rare in the corpus come first, so few unrelated texts meet, and k grows
+with the size, so that long texts don't meet over a few common phrases.
 
 Texts with equal sets are one member of the join, and members with equal
 prefixes and sizes form one group.  Groups that share a prefix entry are
@@ -32,8 +33,9 @@ from jobscope.llm.common import map_columns
 from jobscope.llm.components import connected_components
 from jobscope.session import materialize
 
+PER_SHARED = 50  # one more shared prefix entry is asked for with every so many n-grams
 COUNTERS = 1 << 21  # counters of the n-gram frequency table; its size doesn't depend on the corpus
-_CHUNK = 4096
+_CHUNK = 8192
 _SIGNATURE = [f"s{i}" for i in range(8)]
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -68,8 +70,9 @@ def ngram_set(text: str | None, words: int, hashes: dict[bytes, int]) -> np.ndar
 def _frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     """For each counter, the magnitude (log2) of the n-gram occurrences that fall on it over all of `docs`.
 
-    Each task sends its counters in chunks; chunks are added in two rounds, so no
-    task adds more than about a thousand rows for a million tasks.
+    Each task sends its counters in chunks.  They are added in two rounds, a
+    thousand tasks at a time, so that no task ever adds more than about a thousand
+    rows.
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -90,7 +93,7 @@ def _frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
         return merged
 
     schema = "chunk int, counts binary"
-    chunks = (docs.select(text_col).mapInArrow(count, schema).withColumn("slot", F.spark_partition_id() % 1024)
+    chunks = (docs.select(text_col).mapInArrow(count, schema).withColumn("slot", F.floor(F.spark_partition_id() / 1000))
               .groupBy("chunk", "slot").applyInPandas(merge(np.uint16), schema)
               .groupBy("chunk").applyInPandas(merge(np.int64), schema).toPandas())
     total = np.zeros((COUNTERS // _CHUNK, _CHUNK), np.int64)
@@ -109,9 +112,9 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent
         for text in part.column(1).to_pylist():
             s = ngram_set(text, words, hashes)
             n = len(s)
-            first = n - -(-percent * n // 100) + 1 if n else 0
+            first = n - -(-percent * n // 100) + 1 + n // PER_SHARED if n else 0
             rarity = (shared.value[s % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(58)) | (s >> np.uint64(6))
-            prefix = s[np.argpartition(rarity, first - 1)[:first]] if n else s
+            prefix = s[np.argpartition(rarity, min(first, n) - 1)[:first]] if n else s
             flips = np.bincount((s >> np.uint64(40)).astype(np.int64) & 511, minlength=512) & 1
             sizes.append(n)
             digests.append(blake2b(s.tobytes(), digest_size=16).digest())
@@ -208,7 +211,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     apart = ~((F.col("a.low") == F.col("a.high")) & (F.col("b.low") == F.col("b.high")) & (F.col("a.low") == F.col("b.low")))
     near = (left.alias("a").join(left.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.group") < F.col("b.group")) & apart
                                  & _close("a", "b", percent, F.col("a.spread") + F.col("b.spread")))
-            .select(F.col("a.group").alias("g"), F.col("b.group").alias("h")).distinct())
+            .groupBy(F.col("a.group").alias("g"), F.col("b.group").alias("h"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.n", "b.n")).alias("n"))
+            .where(F.col("shared") > F.floor(F.col("n") / PER_SHARED)).select("g", "h"))
     near = near.union(state.where("low <> high").select("group", "group"))
     expanded = (near.join(placed.alias("a"), F.col("g") == F.col("a.group"))
                 .join(placed.alias("b"), (F.col("h") == F.col("b.group")) & (F.col("a.component") != F.col("b.component"))
