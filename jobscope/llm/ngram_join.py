@@ -44,7 +44,7 @@ class _WordHashes(dict):
     """A 64-bit hash for each word, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -78,8 +78,8 @@ def _frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         hashes, counts = _WordHashes(), np.zeros(COUNTERS, np.int64)
         for part in parts:
-            sets = [ngram_set(t, words, hashes) for t in part.column(0).to_pylist()]
-            if sets:
+            for start in range(0, part.num_rows, 500):
+                sets = [ngram_set(t, words, hashes) for t in part.column(0).slice(start, 500).to_pylist()]
                 counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if counts.any():
             small = np.minimum(counts, 65_535).astype(np.uint16)
@@ -220,9 +220,13 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
                       & ((F.col("g") < F.col("h")) | (F.col("a.id") < F.col("b.id"))) & _close("a", "b", percent)))
     second = _verified(expanded.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), docs, id_col, text_col, words, percent)
 
-    final = connected_components(first.union(second)).withColumnRenamed("id", "member")
-    named = (members.select("n", "digest", F.col("id").alias("member")).join(final, "member", "left")
-             .select("n", "digest", F.coalesce("component", "member").alias("component")))
+    # Many links may join two parts; one is enough.
+    of = lambda end: placed.select(F.col("id").alias(end), F.col("component").alias(f"part_{end}"))
+    bridges = second.join(of("a"), "a").join(of("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
+    merged = connected_components(bridges).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    final = placed.join(merged, "component", "left").select(F.col("id").alias("member"), F.coalesce("whole", "component").alias("component"))
+    named = (members.select("n", "digest", F.col("id").alias("member")).join(final, "member")
+             .select("n", "digest", "component"))
     return (rows.select("id", "n", "digest").join(named, ["n", "digest"], "left")
             .select(F.col("id").alias(id_col), F.col("n").cast("bigint").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
