@@ -192,11 +192,17 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("c"), F.min_by("group", F.xxhash64("group", "token")).alias("lead")).where("c > 1")
     postings = materialize(entries.join(shared, "token").select("token", "group", "lead"), "ngram-postings")
 
-    # First links: each member with its group's leader, each group with its closest leader of a shared prefix entry.
-    led = (postings.where("group <> lead").select("group", "lead").distinct()
-           .join(leaders.alias("a"), "group").join(leaders.withColumnRenamed("group", "lead").alias("b"), "lead")
-           .where(_close("a", "b", percent))
-           .groupBy(F.col("a.id").alias("a")).agg(F.min_by("b.id", _bits_apart("a", "b")).alias("b")))
+    # First links: each member with its group's leader; each group with the closest leader of a shared prefix entry,
+    # and with the first one in an order common to all groups, so that most groups of a cluster agree on a few.
+    ahead = materialize(postings.where("group <> lead").select("group", "lead").distinct()
+                        .join(leaders.alias("a"), "group").join(leaders.withColumnRenamed("group", "lead").alias("b"), "lead")
+                        .where(_close("a", "b", percent))
+                        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), _bits_apart("a", "b").alias("bits"),
+                                # Long sets flip all bits at random; for them the signature can't tell a likely leader.
+                                ((100 - percent) * (F.col("a.n") + F.col("b.n")) < (100 + percent) * 200).alias("telling")),
+                        "ngram-leads")
+    led = (ahead.groupBy("a").agg(F.min_by("b", "bits").alias("b"))
+           .union(ahead.where("telling").groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b"))))
     own = slim.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))
     first = _verified(own.union(led), docs, id_col, text_col, words, percent)
     parts = materialize(connected_components(first), "ngram-parts")

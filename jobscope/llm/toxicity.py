@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,13 +35,15 @@ IDENTITIES = (
     "old young elderly teenage",
 )
 
-SAMPLE = 5_000  # labelled documents used for a fit, at most
+SAMPLE = 4_000  # labelled documents used for a fit, at most
 FEATURES = 1_000  # words and word beginnings in a model, at most
 BEGINNINGS = (4, 5)  # lengths of the word beginnings that count as features
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+@lru_cache(300_000)
 def word_features(word: str) -> list[str]:
+    """A word and its beginnings; remembered, so that equal features of a sample share their memory."""
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
@@ -83,10 +86,10 @@ def identity_swaps(words: set[str], identities: Sequence[str] = IDENTITIES) -> l
     return twins
 
 
-def _choose_features(documents: list[set[str]], labels: np.ndarray, most: int) -> list[str]:
+def _choose_features(words: list[tuple[str, ...]], labels: np.ndarray, most: int) -> list[str]:
     """The features whose presence differs most between the classes, in standard errors."""
     counts, toxic = Counter(), Counter()
-    for features, label in zip(documents, labels):
+    for features, label in zip(map(text_features, words), labels):
         counts.update(features)
         if label:
             toxic.update(features)
@@ -112,10 +115,9 @@ def fit(texts: Sequence[str], labels: Sequence[int], identities: Sequence[str] =
     share = y.mean() if len(y) else 0.0
     if not 0 < share < 1:
         return ToxicityModel({}, float(np.clip(30 * (2 * share - 1), -30, 30)))
-    words = [set(WORDS.findall(t.lower())) for t in texts]
-    documents = [text_features(w) for w in words]
-    twins = [(w, t) for w in words for t in identity_swaps(w, identities)]
-    names = _choose_features(documents, y, features)
+    words = [tuple(set(WORDS.findall(t.lower()))) for t in texts]  # tuples take a tenth of the memory of sets
+    twins = [(w, t) for w in words for t in identity_swaps(set(w), identities)]
+    names = _choose_features(words, y, features)
     place = {f: i for i, f in enumerate(names)}
 
     def matrix(rows: Iterable[set[str]], n: int) -> np.ndarray:
@@ -124,7 +126,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], identities: Sequence[str] =
             x[i, [place[f] for f in row if f in place]] = 1
         return x
 
-    x = matrix(documents, len(documents))
+    x = matrix(map(text_features, words), len(words))
     change = matrix((text_features(a) for a, _ in twins), len(twins)) - matrix((text_features(b) for _, b in twins), len(twins))
     # Both classes weigh the same.
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())).astype(np.float32)
