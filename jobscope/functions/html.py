@@ -9,6 +9,7 @@ other ``div`` elements) is closed by counting open and close tags in an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +19,10 @@ from pyspark.sql import functions as F
 _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
-# Named character references decoded in text values; "&amp;" goes last so
-# that "&amp;lt;" becomes "&lt;" and not "<".
-NAMED_ENTITIES = (
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
-    ("&copy;", "©"), ("&reg;", "®"), ("&yen;", "¥"), ("&times;", "×"),
-    ("&hellip;", "…"), ("&ndash;", "–"), ("&mdash;", "—"), ("&middot;", "·"), ("&amp;", "&"),
-)
+# Named character references, as the standard library lists them.
+NAMED_ENTITIES = {f"&{name};": chr(code) for name, code in {**name2codepoint, "apos": 0x27}.items()}
 _NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+_NAMED_ENTITY = r"&[A-Za-z][A-Za-z0-9]{1,9};"
 _SPLIT = "\u0001"
 
 
@@ -55,16 +52,14 @@ def _decode_numeric(piece: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric character references and the common named ones."""
-    marked = F.regexp_replace(text, f"({_NUMERIC_ENTITY})", f"{_SPLIT}$1{_SPLIT}")
-    pieces = F.split(marked, _SPLIT, -1)
-    numeric = F.array_join(
-        F.transform(pieces, lambda p: F.when(p.rlike(f"^{_NUMERIC_ENTITY}$"), _decode_numeric(p)).otherwise(p)),
-        "")
-    out = F.when(F.instr(text, "&#") > 0, numeric).otherwise(text)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.when(F.instr(text, "&") > 0, out).otherwise(text)
+    """Decode numeric and named character references, each once, so ``&amp;lt;`` gives ``&lt;``."""
+    marked = F.regexp_replace(text, f"({_NUMERIC_ENTITY}|{_NAMED_ENTITY})", f"{_SPLIT}$1{_SPLIT}")
+    names = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
+    decoded = F.transform(F.split(marked, _SPLIT, -1), lambda p: (
+        F.when(p.rlike(f"^{_NUMERIC_ENTITY}$"), _decode_numeric(p))
+        .when(p.startswith("&"), F.coalesce(F.try_element_at(names, p), p))
+        .otherwise(p)))
+    return F.when(F.instr(text, "&") > 0, F.array_join(decoded, "")).otherwise(text)
 
 
 def _class_word(word: str) -> str:
@@ -182,7 +177,8 @@ def definition_value(block: Column, label: str) -> Column:
     removed, entities decoded, then the value is cleaned like
     :func:`clean_markup`.  A missing label gives null.
     """
-    pattern = rf"(?s)<dt\b[^>]*>{label}</dt\s*>\s*<dd\b[^>]*>(.*?)</dd\s*>"
+    tags = r"(?:<(?!/?d[td]\b)[^>]*>)*"
+    pattern = rf"(?s)<dt\b[^>]*>{tags}{label}{tags}</dt\s*>\s*<dd\b[^>]*>(.*?)</dd\s*>"
     raw = F.when(block.rlike(pattern), F.regexp_extract(block, pattern, 1))
     return clean_markup(decode_entities(strip_tags(raw)))
 

@@ -186,7 +186,7 @@ MASTER_COLUMNS = ("dataset", "row_no", "pos", "id", "company_name", "job_name",
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+    return store.read_partitioned(spark, path, "dataset").select(*MASTER_COLUMNS)
 
 
 def ingest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:

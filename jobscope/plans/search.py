@@ -110,6 +110,25 @@ def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.term_coverage(queries, ix.fit_index(postings).vocab)
 
 
+def search_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the stored queries from the newest published index of each dataset; nothing is fitted.
+
+    Stored idf and weights are used as they are.  A snapshot without
+    ``published_at`` was never published and isn't searched.
+    """
+    table = lambda name: read_table(spark, tables_dir, name)
+    newest = (table("index_snapshots").where("published_at is not null").groupBy("dataset")
+              .agg(F.max(F.struct("published_at", "snapshot_id")).alias("s")).select("dataset", F.col("s.snapshot_id").alias("snapshot_id")))
+    of_newest = lambda name: table(name).join(F.broadcast(newest), "snapshot_id")  # one row per dataset
+    postings = of_newest("snapshot_postings")
+    index = ix.TfidfIndex(vocab=of_newest("snapshot_vocabulary").select("dataset", "field", "term", "df", "idf"),
+                          weights=of_newest("snapshot_weights").select("dataset", "field", "term", "pos", "weight"), stats=None)
+    queries = table("job_queries")
+    found = sr.search(queries, postings, index)
+    return (found.join(queries.select("query_id", "dataset"), "query_id").join(newest, "dataset")
+            .select("query_id", "rank", "snapshot_id", "pos", "score", "company_name", "job_name", "salary_from", "salary_to", "url"))
+
+
 def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faster top ten per query with bounded work per term; returned scores are exact."""
     queries, postings = _inputs(spark, tables_dir)
