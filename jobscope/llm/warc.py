@@ -37,17 +37,15 @@ _SCHEMA = ("key {key}, record_type string, record_id string, refers_to string, t
            "block string, record string")
 
 
-def plain_text(page: str) -> str:
-    """The readable text of a page, one line for each block element, entities decoded once."""
-    visible = _HIDDEN.sub(" ", page)
-    spaced = _TAG.sub(lambda m: "\n" if (m[1] or "").strip("/").lower() in _BLOCKS else "", re.sub(r"\s+", " ", visible))
+def plain_text(visible: str) -> str:
+    """The readable text of a page without hidden content: a line for each block element, entities decoded once."""
+    spaced = _TAG.sub(lambda m: "\n" if (m[1] or "").strip("/").lower() in _BLOCKS else "", " ".join(visible.split()))
     lines = (" ".join(line.split()) for line in html.unescape(spaced).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
-def page_metadata(page: str) -> dict:
-    """Title, declared language and outgoing links of a page, in page order."""
-    visible = _HIDDEN.sub(" ", page)
+def page_metadata(visible: str) -> dict:
+    """Title, declared language and outgoing links, in page order, of a page without hidden content."""
     title, language = _TITLE.search(visible), _LANGUAGE.search(visible)
     return {"title": " ".join(html.unescape(title[1]).split()) if title else None,
             "language": language[1] if language else None,
@@ -72,11 +70,12 @@ def derivatives(key, url: str | None, page: str | None, date: str | None = None,
                 headers: str | None = None) -> Iterator[tuple]:
     """The metadata record and the conversion record of one response, as rows of :func:`build_derivatives`."""
     body, target = page or "", _one_line(url or "")
-    source_digest = digest(body.encode())
+    payload, visible = body.encode("utf-8", "replace"), _HIDDEN.sub(" ", body)
+    source_digest = digest(payload)
     source = response_id or record_id("response", str(key), target, source_digest)
-    metadata = page_metadata(body) | {"payload-length": len(body.encode()), "http-headers": headers}
+    metadata = page_metadata(visible) | {"payload-length": len(payload), "http-headers": headers}
     for kind, content_type, block in (("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
-                                      ("conversion", "text/plain; charset=utf-8", plain_text(body))):
+                                      ("conversion", "text/plain; charset=utf-8", plain_text(visible))):
         content = block.encode("utf-8", "replace")
         own, block_digest = record_id(kind, source), digest(content)
         fields = {"WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": source, "WARC-Target-URI": target,
