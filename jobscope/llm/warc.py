@@ -28,6 +28,19 @@ _TAG = re.compile(r"<(/?[a-zA-Z][a-zA-Z0-9]*)(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>|<
 _BLOCKS = frozenset(
     "address article aside blockquote body br dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
+
+
+class _Breaks(dict):
+    """What stands for a tag in plain text, by the tag's name: a line break for block elements, else nothing."""
+
+    def __missing__(self, name: str | None) -> str:
+        text = "\n" if (name or "").strip("/").lower() in _BLOCKS else ""
+        if len(self) < 10_000:
+            self[name] = text
+        return text
+
+
+_BREAKS = _Breaks()
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 _LINK = re.compile(r"<(?:a|link|img|iframe)\b[^<>]*?\s(?:href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([A-Za-z-]+)", re.I)
@@ -39,9 +52,10 @@ _SCHEMA = ("key {key}, record_type string, record_id string, refers_to string, t
 
 def plain_text(visible: str) -> str:
     """The readable text of a page without hidden content: a line for each block element, entities decoded once."""
-    spaced = _TAG.sub(lambda m: "\n" if (m[1] or "").strip("/").lower() in _BLOCKS else "", " ".join(visible.split()))
-    lines = (" ".join(line.split()) for line in html.unescape(spaced).split("\n"))
-    return "\n".join(line for line in lines if line)
+    parts = _TAG.split(visible.replace("\n", " "))  # text and tag names by turns
+    parts[1::2] = map(_BREAKS.__getitem__, parts[1::2])
+    lines = [" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n")]
+    return "\n".join(filter(None, lines))
 
 
 def page_metadata(visible: str) -> dict:
