@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import text as tx
 from jobscope.schema import INDEXED_FIELDS
-from jobscope.session import checkpoint_root
+from jobscope.session import materialize
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def index_stats(postings: DataFrame, counts: DataFrame, vocab: DataFrame,
 
 def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
               dictionary: Iterable[str] = (), terms: DataFrame | None = None,
-              checkpoint_counts: bool = False, counts: DataFrame | None = None) -> TfidfIndex:
+              store_counts: bool = False, counts: DataFrame | None = None) -> TfidfIndex:
     """Fit one model per dataset and field over `postings`.
 
     `terms` may be passed when index terms were already derived (for example
@@ -131,23 +131,21 @@ def fit_index(postings: DataFrame, fields: Sequence[str] = INDEXED_FIELDS,
     the postings' ``pos``) skips tokenising altogether, as when a refresh
     carries the counts of unchanged postings over from the previous index.
 
-    With `checkpoint_counts`, the term counts -- the costly part: tokenising
-    every text and aggregating its terms -- are written once to the shared
-    checkpoint folder.  Jobs that use the vocabulary and the weights in
-    separate branches then read them instead of tokenising the corpus again,
-    and a lost executor does not send the job back to the raw texts.
+    With `store_counts`, the term counts -- the costly part: tokenising every
+    text and aggregating its terms -- are written once to the shared
+    checkpoint folder as Parquet.  Jobs that use the vocabulary and the weights
+    in separate branches then read them instead of tokenising the corpus again,
+    a lost executor does not send the job back to the raw texts, and joins are
+    planned with the stored size.  Texts are tokenised where they are read;
+    only term counts are shuffled.
     """
     postings = postings.select("dataset", "pos", *fields)
     if counts is None:
         if terms is None:
-            # Hash the postings by (dataset, pos) once: the term counts and
-            # the per-posting norm window are then computed without another
-            # shuffle of the term pairs, and the tokeniser runs in parallel.
-            terms = posting_terms(postings.repartition("dataset", "pos"), fields, dictionary)
+            terms = posting_terms(postings, fields, dictionary)
         counts = term_counts(terms)
-        if checkpoint_counts:
-            checkpoint_root(postings.sparkSession)
-            counts = counts.checkpoint(eager=True)
+        if store_counts:
+            counts = materialize(counts, "term-counts")
     counts = counts.where(F.col("field").isin(*fields))
     vocab = vocabulary(counts, document_counts(postings))
     weights = tfidf_weights(counts, vocab)

@@ -231,7 +231,7 @@ def top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = No
     """``(query_id, rank, pos, score)``: the top `k` per valid query, before any salary filter."""
     dictionary = tuple(dictionary)
     if index is None:
-        index = fit_index(postings, fields, dictionary, checkpoint_counts=True)
+        index = fit_index(postings, fields, dictionary, store_counts=True)
     tokens = query_tokens(queries, analyzer, dictionary, fields)
     qvec = query_vector(tokens, index.vocab)
     valid = query_validity(queries, tokens, qvec, postings, fields)
@@ -269,7 +269,7 @@ def search(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = N
         raise ValueError("norm must be 'cosine' or 'frobenius'")
     dictionary = tuple(dictionary)
     if index is None:
-        index = fit_index(postings, fields, dictionary, checkpoint_counts=True)
+        index = fit_index(postings, fields, dictionary, store_counts=True)
     tokens = query_tokens(queries, analyzer, dictionary, fields)
     qvec = query_vector(tokens, index.vocab)
     valid = query_validity(queries, tokens, qvec, postings, fields)
@@ -341,7 +341,7 @@ def approximate_top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex
     from every cut list of the query's terms or outside the candidate cut.
     """
     if index is None:
-        index = fit_index(postings, fields, checkpoint_counts=True)
+        index = fit_index(postings, fields, store_counts=True)
     tokens = query_tokens(queries, "verbatim", (), fields)
     qvec = query_vector(tokens, index.vocab)
     valid = (query_validity(queries, tokens, qvec, postings, fields)

@@ -40,7 +40,8 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> CrawlInputs:
     )
 
 
-def _crawl_postings(inp: CrawlInputs) -> DataFrame:
+def postings_of_crawls(inp: CrawlInputs) -> DataFrame:
+    """Postings of every crawl in `inp`, in the order of its kept links."""
     links = ig.kept_links(inp.crawl_runs, inp.listing_pages)
     resolved = ig.resolve_links(links, inp.detail_pages)
     postings, _ = ex.extract_postings(inp.detail_pages)
@@ -68,13 +69,13 @@ def missing_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def take_until_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = load_inputs(spark, tables_dir)
-    kept = ig.take_until_seen(_crawl_postings(inp), inp.master)
+    kept = ig.take_until_seen(postings_of_crawls(inp), inp.master)
     return kept.select("crawl_id", "seq", "url", "id")
 
 
 def merge_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = load_inputs(spark, tables_dir)
-    kept = ig.take_until_seen(_crawl_postings(inp), inp.master)
+    kept = ig.take_until_seen(postings_of_crawls(inp), inp.master)
     return ig.merge_postings(kept, inp.crawl_runs, inp.master)
 
 

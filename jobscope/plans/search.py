@@ -81,14 +81,14 @@ def query_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries, postings = _inputs(spark, tables_dir)
-    index = ix.fit_index(postings, checkpoint_counts=True)
+    index = ix.fit_index(postings, store_counts=True)
     qvec = sr.query_vector(sr.query_tokens(queries), index.vocab)
     return sr.field_cosine(qvec, index.weights).select("query_id", "field", "pos", "cosine")
 
 
 def combine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries, postings = _inputs(spark, tables_dir)
-    index = ix.fit_index(postings, checkpoint_counts=True)
+    index = ix.fit_index(postings, store_counts=True)
     tokens = sr.query_tokens(queries)
     qvec = sr.query_vector(tokens, index.vocab)
     valid = sr.query_validity(queries, tokens, qvec, postings).where(F.col("reason").isNull())
