@@ -321,53 +321,20 @@ def term_coverage(queries: DataFrame, vocab: DataFrame, dictionary: Iterable[str
                     (F.col("n_known") / F.col("n_tokens")).alias("known_share")))
 
 
-def approximate_top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = None, *,
-                      k: int = 10, list_size: int = 1000, candidates: int = 100,
-                      fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
-    """``(query_id, rank, pos, score)``: a faster top `k` that may miss some matches.
-
-    Work per query is bounded instead of growing with document frequency:
-
-    1. each term's posting list is cut to its `list_size` highest weights
-       (a per-term top-k that Spark limits inside each task before the
-       shuffle);
-    2. the query's terms are matched against those short lists only, and the
-       `candidates` postings with the highest partial sum are kept, together
-       with the `k` newest postings that fill zero scores;
-    3. every candidate is scored exactly -- its full vector is looked up for
-       the query's terms -- and the top `k` are ranked like the exact search.
-
-    Every returned score is exact; a posting is missed only if it is absent
-    from every cut list of the query's terms or outside the candidate cut.
+def matching_top_k(queries: DataFrame, postings: DataFrame, index: TfidfIndex | None = None, *,
+                   k: int = 10, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """``(query_id, rank, pos, score)``: the top `k` among the postings that match every supplied field.
+
+    The scores and order of :func:`top_k` without its zero scores: a query with
+    fewer than `k` matches gives fewer rows, and no posting is looked up to fill
+    the ranking.
     """
     if index is None:
         index = fit_index(postings, fields, store_counts=True)
     tokens = query_tokens(queries, "verbatim", (), fields)
-    qvec = query_vector(tokens, index.vocab)
-    valid = (query_validity(queries, tokens, qvec, postings, fields)
-             .where(F.col("reason").isNull()).select("query_id", "dataset", "n_supplied"))
-    by_weight = Window.partitionBy("dataset", "field", "term").orderBy(F.desc("weight"), F.desc("pos"))
-    lists = (index.weights.withColumn("_r", F.row_number().over(by_weight))
-             .where(F.col("_r") <= list_size).drop("_r"))
-    q = qvec.select("query_id", "dataset", "field", "term", "qweight").join(valid.select("query_id"), "query_id")
-    partial = (q.join(lists, ["dataset", "field", "term"])
-               .groupBy("query_id", "dataset", "pos")
-               .agg(F.sum(F.col("qweight") * F.col("weight")).alias("proxy")))
-    best = Window.partitionBy("query_id").orderBy(F.desc("proxy"), F.desc("pos"))
-    cands = (partial.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= candidates)
-             .select("query_id", "dataset", "pos"))
-    fill = valid.select("query_id", "dataset").join(newest_postings(postings, k), "dataset")
-    cands = cands.unionByName(fill.select("query_id", "dataset", "pos")).distinct()
-    contrib = (cands.join(q, ["query_id", "dataset"])
-               .join(index.weights, ["dataset", "field", "term", "pos"])
-               .select("query_id", "dataset", "pos", "field", (F.col("qweight") * F.col("weight")).alias("c")))
-    zeros = cands.select("query_id", "dataset", "pos", F.lit(None).cast("string").alias("field"),
-                         F.lit(0.0).alias("c"))
-    sums, matched, product = _score_columns(fields)
-    scored = (contrib.unionByName(zeros).join(valid.select("query_id", "n_supplied"), "query_id")
-              .groupBy("query_id", "dataset", "n_supplied", "pos").agg(*sums)
-              .select("query_id", "pos",
-                      F.when(matched == F.col("n_supplied"), product).otherwise(F.lit(0.0)).alias("score")))
+    qvec = materialize(query_vector(tokens, index.vocab), "query-terms")
+    valid = query_validity(queries, tokens, qvec, postings, fields).where(F.col("reason").isNull())
     w = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SCORE_DIGITS)), F.desc("pos"))
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (combine_scores(valid, qvec, index.weights, fields)
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "pos", "score"))

@@ -130,9 +130,9 @@ def search_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Faster top ten per query with bounded work per term; returned scores are exact."""
+    """Top ten per query among the postings that match every supplied field; returned scores are exact."""
     queries, postings = _inputs(spark, tables_dir)
-    return sr.approximate_top_k(queries, postings)
+    return sr.matching_top_k(queries, postings)
 
 
 # --------------------------------------------------------------------------
