@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobscope.llm import bpe, exact_dedup, mixing, ngram_join, toxicity
 from jobscope.llm.common import without_ids
