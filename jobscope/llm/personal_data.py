@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,16 @@ def _entity(kind: str, value: str) -> str:
     return f"{kind}:{value.lower() if kind == 'email' else re.sub('[^0-9.]' if kind == 'ip' else '[^0-9]', '', value)}"
 
 
+def _blank(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """`text` with white space in place of the spans, so that only the words around them are left, in their places."""
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if end > done:
+            out += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    return "".join(out) + text[done:]
+
+
 def _evidence(docs: DataFrame, text_col: str) -> DataFrame:
     """Words beside an address or number: ``entity, term, passage``, once for each document and passage.
 
@@ -87,12 +98,13 @@ def _evidence(docs: DataFrame, text_col: str) -> DataFrame:
         entities, terms, passages, firsts = [], [], [], []
         for text in part.column(0).to_pylist():
             spans = find_by_form(text or "")
-            inside = {w for _, start, end in spans for w in _WORD.findall(text[start:end].lower())}
+            around = list(_WORD.finditer(_blank(text, (s[1:] for s in spans)))) if spans else []
+            starts, ends = [m.start() for m in around], [m.end() for m in around]
             found: dict[tuple[str, str], set[int]] = {}
             for kind, start, end in spans:
                 before, after = text[max(0, start - NEAR):start], text[end:end + NEAR]
                 passage = zlib.crc32(f"{before}\n{after}".encode("utf-8", "replace"))
-                for word in set(_WORD.findall(f"{before} {after}".lower())) - inside:
+                for word in {m.group().lower() for m in around[bisect_right(ends, start - NEAR):bisect_left(starts, end + NEAR)]}:
                     found.setdefault((_entity(kind, text[start:end]), word), set()).add(passage)
             for (entity, word), seen in found.items():
                 entities += [entity] * len(seen)
@@ -129,7 +141,10 @@ class _Likely(dict):
 
 
 def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
-    """``term, documents``: in how many rows of `docs` each of the terms occurs.  A task sends one row for each term."""
+    """``term, documents``: in how many rows of `docs` each of the terms occurs outside addresses.
+
+    A task sends one row for each term.
+    """
     bits = docs.sparkSession.sparkContext.broadcast(_term_filter(terms))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +153,9 @@ def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFr
                                                   ["term", "n"])
         for part in parts:
             for text in part.column(0).to_pylist():
-                counts.update(w for w in set(_WORD.findall((text or "").lower())) if likely[w])
+                text = text or ""
+                words = _WORD.findall(_blank(text, _emails(text)) if "@" in text else text)
+                counts.update(w for w in {w.lower() for w in set(words)} if likely[w])
             if len(counts) > 200_000:
                 yield pack()
                 counts.clear()
@@ -178,7 +195,7 @@ def find_personal_data(docs: DataFrame, terms: DataFrame | None = None, id_col:
     measured on `docs` by default).  Returns `id_col`, ``row`` (a number of its
     own for each row), ``by_form``, an array of ``(kind, start, end)`` by kind and
     start, and ``revealing``, an array of ``(start, end, term, entity_kind, share)``
-    by start.  Places are code points, end exclusive.  Null and empty texts have
+    by start; words inside an address aren't listed again.  Places are code points, end exclusive.  Null and empty texts have
     no spans.  Other columns are ignored.
     """
     terms = revealing_terms(docs, text_col) if terms is None else terms
@@ -191,8 +208,10 @@ def find_personal_data(docs: DataFrame, terms: DataFrame | None = None, id_col:
         for part in parts:
             by_form, words = [], []
             for text in part.column(1).to_pylist():
-                by_form.append([dict(zip(("kind", "start", "end"), s)) for s in find_by_form(text or "")])
-                words.append([{"term": w, "start": m.start(), "end": m.end()} for m in _WORD.finditer(text or "")
+                spans = find_by_form(text or "")
+                by_form.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
+                words.append([{"term": w, "start": m.start(), "end": m.end()}
+                              for m in _WORD.finditer(_blank(text or "", (s[1:] for s in spans)))
                               if likely[w := m.group().lower()]] if any_term else [])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(by_form, pa.list_(span)), pa.array(words, pa.list_(word))],
                                              ["id", "by_form", "words"])
