@@ -1,12 +1,13 @@
 """Remove personal data, and the words that give it away.
 
 Addresses and numbers are found by their form.  Other words can identify the
-same person: a name that stands beside one address again and again.  Counts
-over the whole corpus tell how strongly a word reveals an address or number:
-the share of the word's documents in which the two stand together, and the bits
-of information that meeting the word gives about it.  Words above both limits
-are found wherever they occur, also in documents without the address, and are
-generalised or, if they reveal almost surely, removed.
+same person: a name that stands beside their address.  Counts over the whole
+corpus tell how strongly a word reveals an address or number: the share of the
+word's documents in which the two stand together, and the bits of information
+that meeting the word gives about it.  Every word that ever stands beside one is
+judged.  Those above both limits are found wherever they occur, also in
+documents without the address, and are generalised or, if many documents show
+that they reveal almost surely, removed.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 NEAR = 80  # characters on either side in which a word counts as standing beside an address or number
-CONTEXTS = 3  # different passages in which the two must stand together
 SHARE, BITS = 0.5, 5.0  # least share of the word's documents, and least information, of a revealing word
 REMOVED_SHARE = 0.9  # from this share on, a word is removed rather than generalised
 FILTER_BITS = 22  # size of the filter that passes over words which can't be revealing, as a power of two
@@ -89,33 +89,27 @@ def _blank(text: str, spans: Iterable[tuple[int, int]]) -> str:
 
 
 def _evidence(docs: DataFrame, text_col: str) -> DataFrame:
-    """Words beside an address or number: ``entity, term, passage``, once for each document and passage.
+    """Words beside an address or number: ``entity, term``, once for each document.
 
-    ``first`` is 1 in one row for each document and pair, and 0 in the others.
+    Each document also gives one row without a term for every entity it holds.
     """
 
     def near(part: pa.RecordBatch) -> pa.RecordBatch:
-        entities, terms, passages, firsts = [], [], [], []
+        entities, terms = [], []
         for text in part.column(0).to_pylist():
             spans = find_by_form(text or "")
             around = list(_WORD.finditer(_blank(text, (s[1:] for s in spans)))) if spans else []
             starts, ends = [m.start() for m in around], [m.end() for m in around]
-            found: dict[tuple[str, str], set[int]] = {}
+            found: dict[str, set[str | None]] = {}
             for kind, start, end in spans:
-                before, after = text[max(0, start - NEAR):start], text[end:end + NEAR]
-                passage = zlib.crc32(f"{before}\n{after}".encode("utf-8", "replace"))
-                for word in {m.group().lower() for m in around[bisect_right(ends, start - NEAR):bisect_left(starts, end + NEAR)]}:
-                    found.setdefault((_entity(kind, text[start:end]), word), set()).add(passage)
-            for (entity, word), seen in found.items():
-                entities += [entity] * len(seen)
-                terms += [word] * len(seen)
-                passages += seen
-                firsts += [1] + [0] * (len(seen) - 1)
-        return pa.RecordBatch.from_arrays([pa.array(entities, pa.string()), pa.array(terms, pa.string()),
-                                           pa.array(passages, pa.int64()), pa.array(firsts, pa.int64())],
-                                          ["entity", "term", "passage", "first"])
-
-    return map_columns(docs.select(text_col), near, "entity string, term string, passage bigint, first bigint")
+                beside = around[bisect_right(ends, start - NEAR):bisect_left(starts, end + NEAR)]
+                found.setdefault(_entity(kind, text[start:end]), {None}).update(m.group().lower() for m in beside)
+            for entity, words in found.items():
+                entities += [entity] * len(words)
+                terms += words
+        return pa.RecordBatch.from_arrays([pa.array(entities, pa.string()), pa.array(terms, pa.string())], ["entity", "term"])
+
+    return map_columns(docs.select(text_col), near, "entity string, term string")
 
 
 def _term_filter(terms: DataFrame) -> np.ndarray:
@@ -164,26 +158,26 @@ def _document_counts(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFr
     return docs.select(text_col).mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
-def revealing_terms(docs: DataFrame, text_col: str = "text", contexts: int = CONTEXTS, share: float = SHARE,
-                    bits: float = BITS) -> DataFrame:
+def revealing_terms(docs: DataFrame, text_col: str = "text", share: float = SHARE, bits: float = BITS) -> DataFrame:
     """Words that reveal an address or number: ``term, entity_kind, share, bits``.
 
-    A word must stand beside the same one in `contexts` different passages; copies
-    of a passage count once.  With p the share of the word's documents in which
-    they stand together, and q the share of all documents that hold the address
-    or number beside any word, the word gives log2(p / q) bits.
+    Every pair that stands together anywhere is judged, however rare.  With n
+    the word's documents and k those in which the two stand together, the share
+    is (k + 1) / (n + 2).  That lies on the same side of one half as k / n, but
+    comes near 1 only with many documents, so thin evidence generalises a word
+    and doesn't remove it.  With q the share of all documents that hold the
+    address or number, the word gives log2(k / n / q) bits.
     """
-    evidence = materialize(_evidence(docs, text_col), "disclosure-evidence")
-    pairs = (evidence.groupBy("entity", "term").agg(F.countDistinct("passage").alias("passages"), F.sum("first").alias("together"))
-             .where(F.col("passages") >= contexts))
-    pairs = materialize(pairs, "disclosure-pairs")
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("entity_documents"))
+    pairs = materialize(_evidence(docs, text_col).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")), "disclosure-pairs")
+    entities = pairs.where("term is null").select("entity", F.col("together").alias("entity_documents"))
+    pairs = pairs.where("term is not null")
     counts = _document_counts(docs, text_col, pairs.select("term"))
-    p = F.least(F.lit(1.0), F.col("together") / F.col("documents"))
-    found = (pairs.join(counts, "term").join(entities, "entity")
-             .select("term", F.substring_index("entity", ":", 1).alias("entity_kind"), p.alias("share"),
-                     F.log2(p * docs.count() / F.col("entity_documents")).alias("bits"))
-             .where((F.col("share") >= share) & (F.col("bits") >= bits)))
+    likely = (pairs.join(counts, "term").withColumn("share", (F.col("together") + 1) / (F.col("documents") + 2))
+              .where(F.col("share") >= share))
+    found = (likely.join(entities, "entity")
+             .select("term", F.substring_index("entity", ":", 1).alias("entity_kind"), "share",
+                     F.log2(F.col("together") / F.col("documents") * docs.count() / F.col("entity_documents")).alias("bits"))
+             .where(F.col("bits") >= bits))
     best = F.max(F.struct("share", "bits", "entity_kind")).alias("b")
     return materialize(found.groupBy("term").agg(best).select("term", "b.entity_kind", "b.share", "b.bits"), "revealing-terms")
 
