@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.common import map_columns
 
-# Content that no reader sees, comments, and tags.
-_HIDDEN = re.compile(r"<(script|style|template|noscript|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.I | re.S)
+# Where content that no reader sees begins and ends, by element; the empty name stands for comments.
+_HIDING = re.compile(r"<(script|style|template|noscript|svg)(?=[\s/>])(?:(?:[^<>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<!--", re.I)
+_HIDING_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "svg")} | {"": re.compile("-->")}
+_HIDING_TO_END = frozenset(("script", "style", ""))  # these hide the rest of the page if nothing ends them
 _TAG = re.compile(r"<(/?[a-zA-Z][a-zA-Z0-9]*)(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>|<[!?][^>]*>")
 # Elements that begin and end a line of their own.
 _BLOCKS = frozenset(
@@ -50,6 +52,25 @@ _SCHEMA = ("key {key}, record_type string, record_id string, refers_to string, t
            "block string, record string")
 
 
+def without_hidden(page: str) -> str:
+    """`page` with white space in place of scripts, styles, comments and other content that no reader sees.
+
+    A self-closed svg is empty, and an unclosed template, noscript or svg hides nothing.
+    """
+    parts, done, at, unclosed = [], 0, 0, set()
+    while begin := _HIDING.search(page, at):
+        at, name = begin.end(), (begin[1] or "").lower()
+        if name in unclosed or name == "svg" and begin[0].endswith("/>"):
+            continue
+        end = _HIDING_ENDS[name].search(page, at)
+        if end is None and name not in _HIDING_TO_END:
+            unclosed.add(name)
+            continue
+        parts.append(page[done:begin.start()])
+        at = done = end.end() if end else len(page)
+    return " ".join([*parts, page[done:]])
+
+
 def plain_text(visible: str) -> str:
     """The readable text of a page without hidden content: a line for each block element, entities decoded once."""
     parts = _TAG.split(visible.replace("\n", " "))  # text and tag names by turns
@@ -84,7 +105,7 @@ def derivatives(key, url: str | None, page: str | None, date: str | None = None,
                 headers: str | None = None) -> Iterator[tuple]:
     """The metadata record and the conversion record of one response, as rows of :func:`build_derivatives`."""
     body, target = page or "", _one_line(url or "")
-    payload, visible = body.encode("utf-8", "replace"), _HIDDEN.sub(" ", body)
+    payload, visible = body.encode("utf-8", "replace"), without_hidden(body)
     source_digest = digest(payload)
     source = response_id or record_id("response", str(key), target, source_digest)
     metadata = page_metadata(visible) | {"payload-length": len(payload), "http-headers": headers}

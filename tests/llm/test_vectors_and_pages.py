@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from jobscope.llm.top_k import top_k
-from jobscope.llm.warc import build_derivatives, write_warc
+from jobscope.llm.warc import build_derivatives, page_metadata, plain_text, without_hidden, write_warc
 
 
 def test_top_k_equals_brute_force(spark):
@@ -51,3 +51,14 @@ def test_derivatives_refer_to_their_response(spark, tmp_path):
     write_warc(records, str(tmp_path / "warc"))
     stored = b"".join(gzip.decompress(p.read_bytes()) for p in Path(tmp_path / "warc").glob("*.gz")).decode()
     assert stored.count("WARC/1.1\r\n") == 4 and stored.count("WARC-Refers-To: <urn:uuid:1>") == 2
+
+
+def test_only_hidden_content_is_left_out_of_a_page():
+    link = '<p>read on <a href="/more">more</a></p>'
+    for before in ('<svg width="1"/>', '<svg title="a > b" />', '<svg-icon name="x"></svg-icon>', "<template-x>", "<svg>", "<noscript>", "<template>",
+                   "<svg>drawn</svg>", "<svg/><svg>drawn</svg>", "<script>a < b</script>", "<!-- <svg> -->", "<svg><style>a</style>"):
+        page = without_hidden(f"<p>start</p>{before}{link}")
+        assert plain_text(page) == "start\nread on more", before
+        assert page_metadata(page)["links"] == ["/more"], before
+    for before in ("<script>", "<STYLE type='text/css'>", "<!--"):
+        assert plain_text(without_hidden(f"<p>start</p>{before}{link}")) == "start", before
