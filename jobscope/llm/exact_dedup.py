@@ -74,14 +74,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` with one row left of every group of equal texts.
 
-    Rows are told apart by id: where ids repeat, one row of each id stays.
+    Rows are told apart by id.  Where an id repeats or is null, they are told
+    apart by id and text.
     """
     found = materialize(exact_duplicates(docs, id_col, text_col), "exact-duplicates")
     kept = found.where("kept").select(id_col)
     gone = found.where("not kept").select(id_col)
-    repeated = materialize(gone.join(kept, id_col, "left_semi").distinct(), "repeated-ids")
+    unclear = gone.join(kept, id_col, "left_semi").union(gone.where(F.col(id_col).isNull()))
+    repeated = materialize(unclear.select(F.col(id_col).alias("_repeated")).distinct(), "repeated-ids")
     left = without_ids(docs, gone.join(kept, id_col, "left_anti"), id_col)
     if repeated.isEmpty():
         return left
-    once = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return without_ids(left, repeated, id_col).unionByName(once)
+    among = F.col(id_col).eqNullSafe(F.col("_repeated"))
+    stay = found.where("kept").join(repeated, among, "left_semi").select(F.col(id_col).alias("_stays"), F.col("text_sha256").alias("_stays_sha256"))
+    once = (left.join(repeated, among, "left_semi")
+            .withColumn("_sha256", F.sha2(ascii_lower(F.col(text_col)).cast("binary"), 256))
+            .join(stay, F.col(id_col).eqNullSafe(F.col("_stays")) & (F.col("_sha256") == F.col("_stays_sha256")), "left_semi")
+            .dropDuplicates([id_col, "_sha256"]).drop("_sha256"))
+    return left.join(repeated, among, "left_anti").unionByName(once)

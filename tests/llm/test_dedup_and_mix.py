@@ -67,6 +67,13 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 2]
 
 
+def test_every_text_stays_where_ids_repeat_or_are_missing(spark):
+    rows = [(5, "b", "s"), (5, "a", "s"), (7, "B", "s"), (None, "b", "s"), (None, "c", "s"), (None, "c", "s"), (8, "d", "s"), (9, "d", "s")]
+    for order in (rows, rows[::-1]):
+        left = drop_exact_duplicates(table(spark, order).coalesce(1))
+        assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "c"), (5, "a"), (7, "B"), (9, "d")]
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similar_texts(spark, words, percent):
     rows = documents(seed=words, n=400)
