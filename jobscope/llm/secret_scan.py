@@ -134,7 +134,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id_col: s
     if indexed:
         trigrams = sorted({t for q in indexed.values() for clause in q for literal in clause for t in literal})
         likely = materialize(candidates(trigram_index(docs, trigrams, id_col, text_col), indexed), "secret-candidates")
-        texts = texts.join(likely, "id", "left")
+        likely = likely.withColumnRenamed("id", "likely_id")  # rows without an id share one list of candidates
+        texts = texts.join(likely, F.col("id").eqNullSafe(F.col("likely_id")), "left").drop("likely_id")
     else:
         texts = texts.withColumn("kinds", F.lit(None).cast("array<string>"))
     found = [F.when(F.array_contains("kinds", r.kind), _matches(F.col("text"), r)) if r.kind in indexed
