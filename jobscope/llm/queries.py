@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import (bpe, exact_dedup, mixing, ngram_join, personal_data, quality, secret_scan, top_k, toxicity, warc)
+from jobscope.llm import (bpe, exact_dedup, mixing, ngram_join, packing, personal_data, quality, secret_scan, top_k,
+                          toxicity, warc)
 from jobscope.llm.common import held_out
 
 
@@ -87,3 +88,10 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weights 1, 2 and 3 over the sources takes."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens, with a checksum of every piece."""
+    definition = bpe.load_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).definition
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), packing.StreamEncoder(definition))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
