@@ -14,8 +14,11 @@ import heapq
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,7 @@ def latin_1_pieces() -> re.Pattern:
 
 # Pieces remembered by each Python worker, and their greatest length in characters.
 REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+ROWS = 500  # documents whose tokens a worker holds at once
 
 
 def byte_symbols() -> dict[str, int]:
@@ -150,15 +154,18 @@ def tokenize_documents(docs: DataFrame, encoder: BytePairEncoder, id_col: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
-    def encode(part: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [shared.value.encode(text or "") for text in part.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(ids, pa.list_(pa.int32())),
-             pa.array([shared.value.decode(x) for x in ids], pa.string())], ["id", "ids", "decoded"])
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p.slice(i, ROWS) for p in parts for i in range(0, p.num_rows, ROWS)):
+            ids = [shared.value.encode(text.as_py() or "") for text in part.column(1)]
+            ends = pa.array(accumulate(map(len, ids), initial=0), pa.int32())
+            tokens = pa.array(np.frombuffer(b"".join(x.tobytes() for x in ids), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.ListArray.from_arrays(ends, tokens),
+                 pa.array([shared.value.decode(x) for x in ids], pa.string())], ["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return map_columns(rows, encode, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encode, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
 
 
 def token_digests(docs: DataFrame, encoder: BytePairEncoder, id_col: str = "doc_id",

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x20\x09-\x0D]+"  # a run of characters other than ASCII white space
@@ -32,7 +33,7 @@ def held_out(key: Column, folds: int = 5) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds == 0
 
 
-def map_columns(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_columns(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply `function` to every Arrow batch of `df`; `schema` names the columns it returns."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,9 +47,8 @@ def map_columns(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
 def without_ids(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """Rows of `docs` whose `key` isn't in `dropped`, with the columns of `docs`.
 
-    The ids are hashed on their own side of the join, so the texts are never
-    sorted; they aren't shuffled either where Spark finds the ids small enough
-    to send to every task.
+    The rows stay in place where Spark finds the ids small enough to send to
+    every task.
     """
-    ids = dropped.select(F.col(key).alias("_dropped")).distinct().hint("shuffle_hash")
+    ids = dropped.select(F.col(key).alias("_dropped")).distinct()
     return docs.join(ids, docs[key] == ids["_dropped"], "left_anti")

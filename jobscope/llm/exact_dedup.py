@@ -2,8 +2,8 @@
 
 Every scan task's rows form one run of text digests.  A run holds a digest
 once, with the id that would stay and the number of copies.  Runs then merge
-in rounds, :data:`FAN_IN` at a time, until one run per digest is left; each
-merge keeps the winning id of its inputs.  The winners travel back down the
+in :data:`ROUNDS` rounds, several at a time, until one run per digest is left;
+each merge keeps the winning id of its inputs.  The winners travel back down the
 same tree to the rows.  However many copies a text has, a task of any round
 sees at most one row of it for each run it merges, and on the way down each
 copy meets only the winner's row of its own run.
@@ -11,14 +11,15 @@ copy meets only the winner's row of its own run.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.common import ascii_lower, without_ids
 from jobscope.session import materialize
 
-# Runs merged into one in each round.  A million scan tasks take four rounds.
-FAN_IN = 64
+ROUNDS = 3  # 32 scan tasks merge by fours, a million by hundreds
 
 _KEY = ["_digest", "_bytes"]
 
@@ -34,7 +35,7 @@ def digest_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     fan_in: int = FAN_IN) -> DataFrame:
+                     fan_in: int | None = None) -> DataFrame:
     """Group documents whose texts are equal but for the case of A-Z.
 
     Returns one row per row of `docs`: `id_col`, ``keep_id`` (largest id of
@@ -45,12 +46,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty result.
 
     A group needs equal SHA-256 digests and equal lengths, so no text is
-    compared again.
+    compared again.  `fan_in` runs merge into one; by default as many as finish
+    in :data:`ROUNDS` rounds.
     """
     rows = digest_rows(docs, id_col, text_col)
     best = F.max(F.struct("_id", "_row")).alias("_best")
     levels = [rows.groupBy(*_KEY, "_run").agg(best, F.count(F.lit(1)).alias("_n"))]
     runs = (rows.agg(F.max("_run")).first()[0] or 0) + 1
+    fan_in = fan_in or max(2, math.ceil(runs ** (1 / ROUNDS) - 1e-9))
     merge = [F.max("_best").alias("_best"), F.sum("_n").alias("_n")]
     while runs > 1:
         runs = -(-runs // fan_in)
@@ -86,9 +89,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if repeated.isEmpty():
         return left
     among = F.col(id_col).eqNullSafe(F.col("_repeated"))
+    digest = "_".join(["sha256", *docs.columns])  # no column has this name
     stay = found.where("kept").join(repeated, among, "left_semi").select(F.col(id_col).alias("_stays"), F.col("text_sha256").alias("_stays_sha256"))
     once = (left.join(repeated, among, "left_semi")
-            .withColumn("_sha256", F.sha2(ascii_lower(F.col(text_col)).cast("binary"), 256))
-            .join(stay, F.col(id_col).eqNullSafe(F.col("_stays")) & (F.col("_sha256") == F.col("_stays_sha256")), "left_semi")
-            .dropDuplicates([id_col, "_sha256"]).drop("_sha256"))
+            .withColumn(digest, F.sha2(ascii_lower(F.col(text_col)).cast("binary"), 256))
+            .join(stay, F.col(id_col).eqNullSafe(F.col("_stays")) & (F.col(digest) == F.col("_stays_sha256")), "left_semi")
+            .dropDuplicates([id_col, digest]).drop(digest))
     return left.join(repeated, among, "left_anti").unionByName(once)

@@ -4,13 +4,14 @@ Every source asks for words in proportion to its weight.  A source that would
 need more than a set number of passes over its own words is clamped there, and
 what it leaves is shared again by weight among the others, until no source is
 above its limit.  Documents are then repeated whole: every document of a source
-as often as all of them fit, once more those first in a seeded order while they
-fit, and one more document that comes closest to the rest.
+as often as all of them fit, and once more those that still fit, taken in a
+seeded order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from jobscope.session import materialize
 # A source's documents are cut into this many slices by their place in the
 # seeded order, so that no task sorts a whole source.
 SLICES_LOG2 = 10
+TRIED = 1_000  # documents tried at once to fill what is left of a source's target
 
 
 def _source_key(source: Column) -> Column:
@@ -65,8 +67,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     Returns the stored sizes (``id, source, size``) and, for each source, its
     ``source_size``, ``target`` and ``whole`` repetitions of every document.  One
-    more go to the documents up to the place ``cut`` in the seeded order and to the
-    one at ``extra``.
+    more go to the documents up to the place ``cut`` in the seeded order and to
+    those at the places in ``extra``.
     """
     sizes = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                     count_words(F.col(text_col)).alias("size")), "mix-sizes")
@@ -92,18 +94,39 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         .agg(F.coalesce(F.max(F.when(F.col("_in"), F.col("_place"))), F.min("_place") - 1).alias("cut"),
              F.coalesce(F.sum(F.when(F.col("_in"), F.col("size"))), F.lit(0)).alias("_taken"))
         .select("_source", "cut", (F.col("_quota") - F.col("_earlier") - F.col("_taken")).alias("_missing")), "mix-cuts")
-    # Of the other documents, the one whose size comes closest to what is still missing.
-    off = F.abs(F.col("size") - F.col("_missing"))
-    last_one = (places.join(cuts, "_source").where((F.col("_place") > F.col("cut")) & (off < F.col("_missing")))
-                .groupBy("_source").agg(F.min(F.struct(off.alias("off"), "_place")).alias("_best"))
-                .select("_source", F.col("_best._place").alias("extra")))
-    plan = (targets.join(cuts, "_source", "left").join(last_one, "_source", "left")
+    plan = (targets.join(cuts, "_source", "left").join(_fill(places, cuts), "_source", "left")
             .select("_source", "source_size", "target", "whole", "cut", "extra"))
     return sizes, materialize(plan, "mix-plan")
 
 
+def _fill(places: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``_source`` and ``extra``: the places after the cut whose documents fit into what is missing, taken in order.
+
+    A document too large for what is left never fits later, so each pass looks at
+    the next :data:`TRIED` documents that fit at its start.  What is left shrinks
+    quickly, and the passes end when no document fits.
+    """
+    state = cuts.select("_source", F.col("cut").alias("_after"), F.col("_missing").alias("_left"))
+    start = lambda left: F.struct(left.alias("left"), F.array().cast("array<bigint>").alias("taken"))
+    take = lambda so_far, d: F.when(d["size"] <= so_far["left"], F.struct(
+        (so_far["left"] - d["size"]).alias("left"), F.concat(so_far["taken"], F.array(d["_place"])).alias("taken"))).otherwise(so_far)
+    passes = []
+    while True:
+        fitting = (places.join(state, "_source").where("_place > _after and size > 0 and size <= _left")
+                   .withColumn("_n", F.row_number().over(Window.partitionBy("_source").orderBy("_place"))).where(F.col("_n") <= TRIED))
+        tried = fitting.groupBy("_source", "_left").agg(F.sort_array(F.collect_list(F.struct("_place", "size"))).alias("_tried"))
+        passes.append(materialize(
+            tried.select("_source", F.element_at("_tried", -1)["_place"].alias("_after"),
+                         F.aggregate("_tried", start(F.col("_left")), take).alias("_filled")), "mix-fill"))
+        if passes[-1].isEmpty():
+            break
+        state = passes[-1].select("_source", "_after", F.col("_filled.left").alias("_left"))
+    return (reduce(DataFrame.union, passes).groupBy("_source")
+            .agg(F.flatten(F.collect_list("_filled.taken")).alias("extra")))
+
+
 def _repeats(place: Column, plan: DataFrame) -> Column:
-    once_more = F.coalesce(place <= plan["cut"], F.lit(False)) | F.coalesce(place == plan["extra"], F.lit(False))
+    once_more = F.coalesce(place <= plan["cut"], F.lit(False)) | F.coalesce(F.array_contains(plan["extra"], place), F.lit(False))
     return plan["whole"] + once_more.cast("bigint")
 
 
@@ -113,8 +136,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns `id_col`, ``size`` (words), ``source_size``, ``target`` (words its
     source gives) and ``taken`` (words of this document, repetitions counted).
-    A source's taken words differ from its target by half a document at most, and
-    by much less where sizes vary.
+    A source's taken words stay below its target by less than the smallest of its
+    documents that aren't repeated once more.
     No document is taken more than `max_epochs` times, rounded up.  Null texts
     have size 0; null sources form one source; the same seed gives the same
     mix.  Rows that share an id share their place in the order.

@@ -10,11 +10,9 @@ often they stand beside insults in the labelled texts.
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +34,13 @@ IDENTITIES = (
 )
 
 SAMPLE = 5_000  # labelled documents used for a fit, at most
-FEATURES = 1_000  # words and word beginnings in a model, at most
 BEGINNINGS = (4, 5)  # lengths of the word beginnings that count as features
 WORDS = re.compile(r"[^\W\d_]+")
 
 
-@lru_cache(300_000)
-def word_features(word: str) -> list[str]:
-    """A word and its beginnings; remembered, so that equal features of a sample share their memory."""
-    return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
-
-
 def text_features(words: Iterable[str]) -> set[str]:
-    return {f for w in words for f in word_features(w)}
+    """The words and their beginnings, which end in a star."""
+    return set(words).union(*({w[:n] + "*" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
 @dataclass
@@ -57,20 +49,10 @@ class ToxicityModel:
 
     weights: dict[str, float]
     intercept: float
-    _known: dict[str, tuple] = field(default_factory=dict, repr=False)
 
     def score(self, text: str) -> float:
         """Probability that `text` is toxic, from 0 to 1."""
-        known, found = self._known, set()
-        for word in set(WORDS.findall(text.lower())):
-            features = known.get(word)
-            if features is None:
-                features = tuple(f for f in word_features(word) if f in self.weights)
-                if len(known) > 300_000:
-                    known.clear()
-                known[word] = features
-            if features:
-                found.update(features)
+        found = self.weights.keys() & text_features(set(WORDS.findall(text.lower())))
         total = self.intercept + sum(self.weights[f] for f in sorted(found))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
@@ -86,7 +68,7 @@ def identity_swaps(words: set[str], identities: Sequence[str] = IDENTITIES) -> l
     return twins
 
 
-def _choose_features(words: list[tuple[str, ...]], labels: np.ndarray, most: int) -> list[str]:
+def _choose_features(words: list[tuple[str, ...]], labels: np.ndarray) -> list[str]:
     """The features whose presence differs most between the classes, in standard errors."""
     counts, toxic = Counter(), Counter()
     for features, label in zip(map(text_features, words), labels):
@@ -102,11 +84,11 @@ def _choose_features(words: list[tuple[str, ...]], labels: np.ndarray, most: int
         return abs(a / n1 - b / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
 
     scored = [(difference(f), f) for f, c in counts.items() if c >= 3]
-    return [f for s, f in sorted(scored, key=lambda x: (-x[0], x[1]))[:most] if s > 3]
+    return [f for s, f in sorted(scored, key=lambda x: (-x[0], x[1])) if s > 3]
 
 
 def fit(texts: Sequence[str], labels: Sequence[int], identities: Sequence[str] = IDENTITIES, swap_penalty: float = 10.0,
-        ridge: float = 1e-4, features: int = FEATURES, steps: int = 300) -> ToxicityModel:
+        ridge: float = 1e-4, steps: int = 300) -> ToxicityModel:
     """Fit on labelled texts: logistic loss, ridge, and `swap_penalty` times the squared score change of the twins.
 
     Without both labels the score is the share of toxic texts, or 0 without texts.
@@ -117,7 +99,7 @@ def fit(texts: Sequence[str], labels: Sequence[int], identities: Sequence[str] =
         return ToxicityModel({}, float(np.clip(30 * (2 * share - 1), -30, 30)))
     words = [tuple(set(WORDS.findall(t.lower()))) for t in texts]  # tuples take a tenth of the memory of sets
     twins = [(w, t) for w in words for t in identity_swaps(set(w), identities)]
-    names = _choose_features(words, y, features)
+    names = _choose_features(words, y)
     place = {f: i for i, f in enumerate(names)}
 
     def matrix(rows: Iterable[set[str]], n: int) -> np.ndarray:
@@ -176,7 +158,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
                     text_col: str = "text") -> DataFrame:
     """`id_col`, ``score`` (0 to 1, higher is likelier toxic) and ``predicted`` for every row of `docs`.
 
-    Null and empty texts get the score of a text without any known word.
+    Null and empty texts get the score of a text without any known word.  Repeated
+    rows are scored one by one, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -190,11 +173,14 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose text scores below `threshold`, with their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """The rows of `docs` whose text scores below `threshold`, with their columns.
+
+    Rows pass through the workers as they are, so that none has to wait in the
+    JVM for its score.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.score(t or "") < threshold).astype(bool)
+    def clean(part: pa.RecordBatch) -> pa.RecordBatch:
+        return part.filter(pa.array([shared.value.score(t.as_py() or "") < threshold for t in part.column(place)], pa.bool_()))
 
-    return docs.where(clean(F.col(text_col)))
+    return map_columns(docs, clean, docs.schema)

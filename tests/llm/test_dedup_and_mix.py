@@ -124,7 +124,9 @@ def test_mix(spark):
         assert r.taken <= 3 * r["size"] and (not r["size"] or r.taken % r["size"] == 0)
         taken[of[r.doc_id]] += r.taken
     for s in taken:
-        assert abs(taken[s] - target[s]) <= max(size[i] for i in size if of[i] == s) / 2
+        left = target[s] - taken[s]
+        once_more = {r.doc_id for r in got if of[r.doc_id] == s and r["size"] and r.taken > target[s] // total[s] * r["size"]}
+        assert -1e-6 <= left < min((n for i, n in size.items() if n and of[i] == s and i not in once_more), default=1)
     assert sorted(got) == sorted(mix_sources(docs.repartition(3)).collect())
     repeated = Counter(r.doc_id for r in repeat_documents(docs).collect())
     assert all(repeated[r.doc_id] == r.taken // r["size"] for r in got if r["size"])

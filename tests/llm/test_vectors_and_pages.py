@@ -8,12 +8,15 @@ import hashlib
 import json
 import math
 import random
+import time
+from datetime import datetime, timezone
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.llm.top_k import top_k
-from jobscope.llm.warc import build_derivatives, page_metadata, plain_text, without_hidden, write_warc
+from jobscope.llm.warc import build_derivatives, derivatives, page_metadata, plain_text, without_hidden, write_warc
 
 
 def test_top_k_equals_brute_force(spark):
@@ -38,7 +41,8 @@ def test_derivatives_refer_to_their_response(spark, tmp_path):
     # Made-up responses; the second has neither page nor address.
     pages = spark.createDataFrame([(1, "http://a.example/", page, "<urn:uuid:1>"), (2, None, None, None)],
                                   "page_id bigint, url string, html string, response string")
-    records = build_derivatives(pages, response_id_col="response")
+    records = build_derivatives(pages, response_id_col="response",
+                                created=datetime(2026, 5, 4, 3, 2, 1, tzinfo=timezone.utc))
     rows = {(r.page_id, r.record_type): r for r in records.collect()}
     assert len(rows) == 4
     text, meta = rows[1, "conversion"], rows[1, "metadata"]
@@ -49,8 +53,26 @@ def test_derivatives_refer_to_their_response(spark, tmp_path):
     assert text.content_length == len(text.block.encode())
     assert rows[2, "conversion"].block == "" and rows[2, "conversion"].refers_to.startswith("<urn:uuid:")
     write_warc(records, str(tmp_path / "warc"))
-    stored = b"".join(gzip.decompress(p.read_bytes()) for p in Path(tmp_path / "warc").glob("*.gz")).decode()
-    assert stored.count("WARC/1.1\r\n") == 4 and stored.count("WARC-Refers-To: <urn:uuid:1>") == 2
+    stored = b"".join(gzip.decompress(p.read_bytes()) for p in Path(tmp_path / "warc").glob("*.gz"))
+    refers, found = 0, 0
+    while stored:  # each record ends where its length says, with two empty lines after it
+        head, _, rest = stored.partition(b"\r\n\r\n")
+        version, *fields = head.decode().split("\r\n")
+        fields = dict(f.split(": ", 1) for f in fields)
+        assert version == "WARC/1.1" and fields["WARC-Date"] == "2026-05-04T03:02:01Z"
+        block, stored = rest[:int(fields["Content-Length"])], rest[int(fields["Content-Length"]):]
+        assert fields["WARC-Block-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
+        assert stored[:4] == b"\r\n\r\n"
+        found, refers, stored = found + 1, refers + (fields["WARC-Refers-To"] == "<urn:uuid:1>"), stored[4:]
+    assert (found, refers) == (4, 2)
+
+
+@pytest.mark.parametrize("part", ["<title>", "<script ", "<!x ", "<html ", "<svg ", "<template>", "<noscript>x", "<a '\"", "<!--", "<a href "])
+def test_broken_pages_take_seconds(part):
+    for page in (part * (5_000_000 // len(part)), part * (5_000_000 // len(part)) + ">"):
+        start = time.perf_counter()
+        assert len(list(derivatives("2026-01-01T00:00:00Z", 1, None, page))) == 2
+        assert time.perf_counter() - start < 20
 
 
 def test_only_hidden_content_is_left_out_of_a_page():
@@ -60,5 +82,6 @@ def test_only_hidden_content_is_left_out_of_a_page():
         page = without_hidden(f"<p>start</p>{before}{link}")
         assert plain_text(page) == "start\nread on more", before
         assert page_metadata(page)["links"] == ["/more"], before
+    assert plain_text(without_hidden("<p>start</p> <!-- never closed")) == "start"
     for before in ("<script>", "<STYLE type='text/css'>", "<!--"):
         assert plain_text(without_hidden(f"<p>start</p>{before}{link}")) == "start", before
