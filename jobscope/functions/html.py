@@ -8,7 +8,7 @@ other ``div`` elements) is closed by counting open and close tags in an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -26,6 +26,11 @@ _NAMED_ENTITY = r"&[A-Za-z][A-Za-z0-9]{1,9};"
 _SPLIT = "\u0001"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with `value` computed once per row, however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strip_tags(text: Column) -> Column:
     """Delete every substring from ``<`` to the next ``>``."""
     return F.regexp_replace(text, r"<[^>]*>", "")
@@ -53,13 +58,17 @@ def _decode_numeric(piece: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode numeric and named character references, each once, so ``&amp;lt;`` gives ``&lt;``."""
+    return once(text, lambda t: F.when(F.instr(t, "&") > 0, _decode_references(t)).otherwise(t))
+
+
+def _decode_references(text: Column) -> Column:
     marked = F.regexp_replace(text, f"({_NUMERIC_ENTITY}|{_NAMED_ENTITY})", f"{_SPLIT}$1{_SPLIT}")
     names = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
     decoded = F.transform(F.split(marked, _SPLIT, -1), lambda p: (
         F.when(p.rlike(f"^{_NUMERIC_ENTITY}$"), _decode_numeric(p))
         .when(p.startswith("&"), F.coalesce(F.try_element_at(names, p), p))
         .otherwise(p)))
-    return F.when(F.instr(text, "&") > 0, F.array_join(decoded, "")).otherwise(text)
+    return F.array_join(decoded, "")
 
 
 def _class_word(word: str) -> str:
@@ -92,8 +101,7 @@ def element_text(html: Column, tag: str, class_word: str | None = None) -> Colum
         inner = F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
     else:
         inner = element_inner(html, tag, class_word)
-    text = decode_entities(strip_tags(inner))
-    return F.when(text != "", text)
+    return F.nullif(decode_entities(strip_tags(inner)), F.lit(""))
 
 
 def div_block(html: Column, class_value: str, exact: bool = True) -> Column:
@@ -105,9 +113,11 @@ def div_block(html: Column, class_value: str, exact: bool = True) -> Column:
     tag keeps everything to its end.  Null when there is no such ``div``.
     """
     attr = _class_exact(class_value) if exact else _class_word(class_value)
-    start_pattern = rf"(?i)<div\b[^>]*{attr}[^>]*>"
-    start = F.regexp_instr(html, F.lit(start_pattern), F.lit(0))
-    rest = F.substring(html, start, 1 << 30)
+    return once(F.regexp_extract(html, rf"(?is)<div\b[^>]*{attr}[^>]*>.*", 0), lambda rest: F.when(rest != "", _first_div(rest)))
+
+
+def _first_div(rest: Column) -> Column:
+    """The ``div`` that `rest` starts with, to its matching end tag."""
     pieces = F.split(rest, r"(?i)(?=<div\b|</div\s*>)", -1)
     init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length"), F.lit(False).alias("done"))
 
@@ -122,7 +132,7 @@ def div_block(html: Column, class_value: str, exact: bool = True) -> Column:
             F.struct(depth.alias("depth"), length.alias("length"), ends_here.alias("done")))
 
     folded = F.aggregate(pieces, init, step)
-    return F.when(start > 0, F.substring(rest, 1, folded["length"]))
+    return F.substring(rest, F.lit(1), folded["length"])
 
 
 def split_keep(text: Column, delimiter_pattern: str) -> Column:
@@ -164,10 +174,10 @@ def titled_sections(block: Column, titles: Sequence[str], heading_pattern: str)
             *[F.when(pending == i, clean_markup(piece)).otherwise(acc[f"s{i}"]).alias(f"s{i}")
               for i in range(n)])
 
-    folded = F.aggregate(pieces, init, step)
-    found = F.array(*[F.struct(F.lit(titles[i]).alias("title"), folded[f"s{i}"].alias("body"))
-                      for i in range(n)])
-    return F.when(block.isNotNull(), F.filter(found, lambda s: s["body"].isNotNull()))
+    found = once(F.aggregate(pieces, init, step), lambda folded: F.filter(
+        F.array(*[F.struct(F.lit(titles[i]).alias("title"), folded[f"s{i}"].alias("body")) for i in range(n)]),
+        lambda s: s["body"].isNotNull()))
+    return F.when(pieces.isNotNull(), found)
 
 
 def definition_value(block: Column, label: str) -> Column:

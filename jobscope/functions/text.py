@@ -21,6 +21,9 @@ TOKEN_PATTERN = r"\p{IsHan}+|[\p{IsKatakana}ー]+|[\p{IsLatin}\p{Nd}_]+"
 # symbol-only tokens such as "C++" disappear; "Node.js" gives two terms.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# Characters of any token: a run of them holds tokens written together.
+TOGETHER_PATTERN = r"[\p{IsHan}\p{IsKatakana}ー\p{IsLatin}\p{Nd}_]+"
+
 # Full-width ASCII forms U+FF01..U+FF5E and their ASCII counterparts
 # U+0021..U+007E, in code-point order.
 FULL_WIDTH_ASCII = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
@@ -60,6 +63,14 @@ def tokenize(text: Column, dictionary: Iterable[str] = ()) -> Column:
     return F.regexp_extract_all(text, F.lit(token_pattern(dictionary)), 0)
 
 
+def compounds(text: Column) -> Column:
+    """Every two successive tokens of `text` with no character between them, joined; null gives an empty array."""
+    together = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOGETHER_PATTERN), 0)
+    tokens = F.transform(together, lambda run: F.regexp_extract_all(run, F.lit(TOKEN_PATTERN), 0))
+    return F.flatten(F.transform(tokens, lambda t: F.zip_with(
+        F.slice(t, F.lit(1), F.size(t) - 1), F.slice(t, F.lit(2), F.size(t) - 1), lambda a, b: F.concat(a, b))))
+
+
 def index_terms(tokens: Column) -> Column:
     """Index terms of a token array: join with spaces, lower-case, re-split.
 

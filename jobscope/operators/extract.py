@@ -8,7 +8,7 @@ cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions import html as H
@@ -84,8 +84,8 @@ def extract_links(listing_pages: DataFrame, site_root: str = SITE_ROOT) -> DataF
                                  (F.col("p") + 1).cast("int").alias("link_pos"), "url")
 
 
-def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
-    """Every field of every fetch, in one narrow projection.
+def parse_detail_pages(detail_pages: DataFrame, *carried: str) -> DataFrame:
+    """Every field of every fetch, in one narrow projection; columns named in `carried` come along.
 
     Output: ``url, crawl_id, fetched_at, status, company_name, job_name,
     has_summary, company_info, job_description, has_definitions,
@@ -96,7 +96,7 @@ def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
     summary = H.div_block(html, SUMMARY_CLASS, exact=True)
     definitions = H.div_block(html, DEFINITIONS_CLASS, exact=False)
     staged = detail_pages.select(
-        "url", "crawl_id", "fetched_at", "status",
+        "url", "crawl_id", "fetched_at", "status", *carried,
         H.element_text(html, "p", "cmpname").alias("company_name"),
         H.element_text(html, "h1", "mttl").alias("job_name"),
         H.titled_sections(summary, SECTION_TITLES, SECTION_HEADING).alias("sections"),
@@ -109,7 +109,7 @@ def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
     values = {name: H.definition_value(block, label) for name, label in DEFINITION_LABELS}
     salary = salary_range(values["salary_text"])
     return staged.select(
-        "url", "crawl_id", "fetched_at", "status", "company_name", "job_name",
+        "url", "crawl_id", "fetched_at", "status", *carried, "company_name", "job_name",
         F.col("sections").isNotNull().alias("has_summary"),
         F.when(F.col("sections").isNotNull(), by_title[COMPANY_TITLE]).alias("company_info"),
         F.when(F.col("sections").isNotNull(), description).alias("job_description"),
@@ -236,6 +236,38 @@ def extract_postings(detail_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_postings(latest_parsed_fetches(detail_pages))
 
 
+def posting_history(detail_pages: DataFrame) -> DataFrame:
+    """One row per version of every posting's page, over all its fetches in order of time.
+
+    A version ends where any posting column differs from the next fetch; white
+    space doesn't count.  Fetches that yield no posting are left out.  Of several
+    at the same time, the one with the highest crawl id counts, then the one whose
+    page is last in code point order; only such pages are shuffled as a whole.
+    Columns: ``url, version, first_fetched_at, last_fetched_at, changed`` and the
+    posting's columns as last fetched.
+    """
+    key = ["url", "fetched_at", "crawl_id"]
+    twins = detail_pages.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key, F.lit(True).alias("_twin"))
+    pages = detail_pages.join(twins, key, "left").withColumn("_page", F.when(F.col("_twin"), F.col("html")))
+    parsed = parse_detail_pages(pages, "_page").withColumn("reasons", failure_reasons())
+    valid = parsed.where(F.size(F.filter("reasons", lambda r: r != "salary")) == 0)
+    fetches = latest_by(valid.select("url", "fetched_at", "crawl_id", "_page", *POSTING_FIELDS), ["url", "fetched_at"], "crawl_id")
+
+    before = Window.partitionBy("url").orderBy("fetched_at")
+    texts = {f.name for f in valid.schema if f.dataType.simpleString() == "string"}
+    plain = {c: F.regexp_replace(c, r"(?U)\s+", "") if c in texts else F.col(c) for c in POSTING_FIELDS if c != "id"}
+    compared = fetches.withColumn("_now", F.struct(*[v.alias(c) for c, v in plain.items()]))
+    compared = compared.withColumn("_before", F.lag("_now").over(before))
+    differing = F.array(*[F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in plain])
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(differing))
+    first = F.col("_before").isNull() | (F.size("changed") > 0)
+    versions = compared.withColumn("changed", changed).withColumn("version", F.sum(first.cast("int")).over(before).cast("int"))
+    return (versions.groupBy("url", "version")
+            .agg(F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
+                 F.min_by("changed", "fetched_at").alias("changed"), F.max_by(F.struct(*POSTING_FIELDS), "fetched_at").alias("_last"))
+            .select("url", "version", "first_fetched_at", "last_fetched_at", "changed", "_last.*"))
+
+
 def extraction_errors(detail_pages: DataFrame) -> DataFrame:
     """``(url, crawl_id, reasons)`` for latest fetches with at least one reason."""
     return (latest_parsed_fetches(detail_pages).where(F.size("reasons") > 0)

@@ -62,9 +62,9 @@ def limit_pages(crawl_runs: DataFrame, listing_pages: DataFrame,
     return numbered.where(keep).select("crawl_id", "page_no", "links_before")
 
 
-def kept_links(crawl_runs: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Links (``extract_links`` rows) on the pages each crawl keeps."""
-    links = ex.extract_links(listing_pages)
+def kept_links(crawl_runs: DataFrame, listing_pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Links (``extract_links`` rows) on the pages each crawl keeps; `links` may hold those of all pages."""
+    links = ex.extract_links(listing_pages) if links is None else links
     pages = limit_pages(crawl_runs, listing_pages, links)
     return links.join(pages.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_semi")
 
@@ -286,7 +286,7 @@ def _fold_factory(lookback: int, max_rows: int | None):
 class IngestResult:
     """Outcome of applying crawls: the new master and what each crawl did."""
 
-    master: DataFrame     # dataset, row_no, pos, id, ... url
+    master: DataFrame     # dataset, row_no, pos, crawl_id, id, ... url
     moved: DataFrame      # dataset, old_pos, new_pos of every carried-over master row
     kept: DataFrame       # crawl_id, dataset, n_kept
     dropped: DataFrame    # crawl_id, merged_row_no, dataset, id, url, is_new
@@ -305,7 +305,8 @@ def apply_crawls(master: DataFrame, cposts: DataFrame, crawl_order: DataFrame, *
     Each crawl is cut against the master left by the crawls before it, merged
     (online first, offline last) and capped at `max_rows` (``None``: no cap).
     Datasets without crawls are carried over whole.  In the returned master
-    ``pos`` equals ``row_no``.
+    ``pos`` equals ``row_no``, and ``crawl_id`` names the crawl that added the
+    row, null for the rows of `master`.
     """
     checkpoint_root(master.sparkSession)
     posting_cols = [c for c in POSTING_COLUMNS]
@@ -347,16 +348,16 @@ def apply_crawls(master: DataFrame, cposts: DataFrame, crawl_order: DataFrame, *
                .join(segments.where("is_master").select("dataset", "start", "length"), "dataset")
                .where(F.col("r") <= F.col("length"))
                .withColumn("row_no", F.col("start") + F.col("r") - 1))
-    from_master = carried.select("dataset", "row_no", *posting_cols)
+    from_master = carried.select("dataset", "row_no", F.lit(None).cast("bigint").alias("crawl_id"), *posting_cols)
     moved = carried.select("dataset", F.col("pos").alias("old_pos"), F.col("row_no").cast("bigint").alias("new_pos"))
     from_crawls = (cposts
                    .join(segments.where(~F.col("is_master"))
                          .select(F.col("source").alias("crawl_id"), "start", "length"), "crawl_id")
                    .where(F.col("idx") <= F.col("length"))
-                   .select("dataset", (F.col("start") + F.col("idx") - 1).alias("row_no"), *posting_cols))
+                   .select("dataset", (F.col("start") + F.col("idx") - 1).alias("row_no"), "crawl_id", *posting_cols))
     new_master = (from_master.unionByName(from_crawls)
                   .select("dataset", F.col("row_no").cast("bigint").alias("row_no"),
-                          F.col("row_no").cast("bigint").alias("pos"), *posting_cols))
+                          F.col("row_no").cast("bigint").alias("pos"), "crawl_id", *posting_cols))
     kept = (plan.where(F.col("kind") == "kept")
             .select("crawl_id", "dataset", F.col("length").alias("n_kept")))
     dropped = _dropped_rows(plan.where(F.col("kind") == "dropped"), ranked_master, cposts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import text as tx
 from jobscope.operators import index as ix
+from jobscope.operators import lexicon as lx
 from jobscope.schema import INDEXED_FIELDS
 from jobscope.session import new_work_dir
 from jobscope.sources import csv_master, store
@@ -54,6 +55,34 @@ def tokenize_with_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _token_rows(ix.field_tokens(postings(spark, tables_dir), dictionary=words))
 
 
+def dictionary_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compound words that the analyser splits, with the postings and queries that use them.
+
+    A compound is two successive tokens written together.  Words already in the
+    user dictionary are left out.  Each row counts a word once, so only distinct
+    words leave it, and they are summed before they are shuffled.
+    """
+    def words(table: str) -> DataFrame:
+        found = F.array_distinct(F.concat(*[tx.compounds(F.col(f)) for f in INDEXED_FIELDS]))
+        return (read_table(spark, tables_dir, table).select(F.explode(found).alias("word"))
+                .select("word", F.lit(int(table == "postings")).alias("posting")))
+
+    known = read_table(spark, tables_dir, "user_dictionary").select(F.regexp_replace("word", r"(?U)^\s+|\s+$", "").alias("word"))
+    return (words("postings").union(words("job_queries")).groupBy("word")
+            .agg(F.sum("posting").alias("n_postings"), F.sum(1 - F.col("posting")).alias("n_queries"))
+            .where("n_postings > 0").join(known, "word", "left_anti"))
+
+
+def filter_nouns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nouns of every posting field, found with a lexicon of the user dictionary and some common verbs."""
+    p = postings(spark, tables_dir)
+    lexicon = lx.default_lexicon(user_dictionary(spark, tables_dir))
+    nouns = lx.analyse(ix.posting_fields(p), lexicon)
+    return (nouns.select("dataset", "pos", "field", F.posexplode("tokens").alias("p", "t"))
+            .select("dataset", "pos", "field", (F.col("p") + 1).cast("int").alias("position"),
+                    F.col("t.surface").alias("token"), F.col("t.features").alias("features")))
+
+
 def index_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = ix.posting_terms(postings(spark, tables_dir))
     return (terms.select("dataset", "pos", "field", F.posexplode("terms").alias("p", "term"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from jobscope.operators import extract as ex
 from jobscope.operators import ingest as ig
 from jobscope.plans.extraction import FETCH_REASONS_CTES, LINKS_CTES
-from jobscope.session import new_work_dir
+from jobscope.session import materialize, new_work_dir
 from jobscope.sources import store
-from jobscope.sources.tables import read_table
+from jobscope.sources.tables import empty_table, read_table
 
 DEFAULT_KEYWORD = "システム開発"
 
@@ -31,12 +31,13 @@ class CrawlInputs:
     master: DataFrame
 
 
-def load_inputs(spark: SparkSession, tables_dir: str) -> CrawlInputs:
+def load_inputs(spark: SparkSession, tables_dir: str, with_master: bool = True) -> CrawlInputs:
+    """The stored crawls and the master, which is empty if none is stored or `with_master` is false."""
     return CrawlInputs(
         crawl_runs=read_table(spark, tables_dir, "crawl_runs"),
         listing_pages=read_table(spark, tables_dir, "listing_pages"),
         detail_pages=read_table(spark, tables_dir, "detail_pages"),
-        master=read_table(spark, tables_dir, "postings"),
+        master=read_table(spark, tables_dir, "postings", missing="empty") if with_master else empty_table(spark, "postings"),
     )
 
 
@@ -145,18 +146,20 @@ class IngestOutputs:
 
 def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, *,
                order_by: str = "finished_at", max_rows: int | None = ig.MAX_ROWS,
-               lookback: int = ig.LOOKBACK) -> IngestOutputs:
+               lookback: int = ig.LOOKBACK, with_master: bool = True) -> IngestOutputs:
     """Apply every stored crawl to the master and write the results.
 
     Writes ``master`` (partitioned by dataset), ``quarantine`` (pages that
     gave no posting, with reasons), ``missing_links`` (kept links with no
     fetched page), ``crawl_kept`` (postings kept per crawl) and
-    ``cap_dropped`` (rows the cap removed).  The crawl postings are written
-    once and read back, so the extraction runs a single time.
+    ``cap_dropped`` (rows the cap removed).  Links and crawl postings are written
+    once and read back, so each page is parsed a single time.  Without a stored
+    master, or `with_master`, every dataset starts empty.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest")
-    inp = load_inputs(spark, tables_dir)
-    links = ig.kept_links(inp.crawl_runs, inp.listing_pages)
+    inp = load_inputs(spark, tables_dir, with_master)
+    links = materialize(ex.extract_links(inp.listing_pages), "links")
+    links = ig.kept_links(inp.crawl_runs, inp.listing_pages.select("crawl_id", "page_no"), links)
     resolved = ig.resolve_links(links, inp.detail_pages)
     parsed = ex.latest_parsed_fetches(inp.detail_pages)
     parsed_path = f"{out_dir}/parsed_fetches"
@@ -195,6 +198,11 @@ def ingest_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_master(spark, run_ingest(spark, tables_dir).master)
 
 
+def ingest_without_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master of every crawled dataset from the stored crawls alone, for a first ingest."""
+    return read_master(spark, run_ingest(spark, tables_dir, with_master=False).master)
+
+
 def ingest_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: rows of the uncapped master after all crawls, and the url of row 1."""
     master = read_master(spark, run_ingest(spark, tables_dir, max_rows=None).master)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobscope.operators import index as ix
 from jobscope.operators import search as sr
 from jobscope.plans.index import (DICTIONARY_CTES, DICTIONARY_TOKEN_SQL, INDEX_CTES, TERM_RE, TOKEN_RE,
                                    fields_union_sql, user_dictionary)
+from jobscope.plans.ingest import run_ingest
+from jobscope.schema import INDEXED_FIELDS
+from jobscope.session import materialize
+from jobscope.sources import store
 from jobscope.sources.tables import read_table
 
 
@@ -110,6 +114,53 @@ def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.term_coverage(queries, ix.fit_index(postings).vocab)
 
 
+def compare_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results whose rank differs between the newest and the second newest published index of their dataset.
+
+    Every query is answered from both indexes in one job.  Results are matched by
+    url, each at its best rank.  Datasets with a single published index are left out.
+    """
+    table = lambda name: read_table(spark, tables_dir, name)
+    latest = Window.partitionBy("dataset").orderBy(F.desc("published_at"), F.desc("snapshot_id"))
+    pairs = (table("index_snapshots").where("published_at is not null").withColumn("n", F.row_number().over(latest)).where("n <= 2")
+             .groupBy("dataset").agg(F.max(F.when(F.col("n") == 2, F.col("snapshot_id"))).alias("old_snapshot_id"),
+                                     F.max(F.when(F.col("n") == 1, F.col("snapshot_id"))).alias("new_snapshot_id"))
+             .where("old_snapshot_id is not null"))
+    # Each snapshot is a corpus of its own, and each query is put to both corpora of its dataset.
+    corpora = pairs.select(F.explode(F.array("old_snapshot_id", "new_snapshot_id")).alias("snapshot_id"))
+    corpus = F.col("snapshot_id").cast("string").alias("dataset")
+    of_corpora = lambda name: table(name).join(corpora, "snapshot_id")
+    index = ix.TfidfIndex(vocab=of_corpora("snapshot_vocabulary").select(corpus, "field", "term", "df", "idf"),
+                          weights=of_corpora("snapshot_weights").select(corpus, "field", "term", "pos", "weight"), stats=None)
+    postings = of_corpora("snapshot_postings").drop("dataset").select(corpus, "*")
+    asked = table("job_queries").join(pairs, "dataset")
+    put = asked.withColumn("snapshot_id", F.explode(F.array("old_snapshot_id", "new_snapshot_id"))) \
+        .select(F.struct("query_id", "snapshot_id", "old_snapshot_id", "new_snapshot_id").alias("query_id"), corpus,
+                *INDEXED_FIELDS, "min_salary")
+    found = sr.search(put, postings, index)
+    side = lambda name: F.min(F.when(F.col("query_id.snapshot_id") == F.col(f"query_id.{name}_snapshot_id"), F.col("rank")))
+    ranks = found.groupBy("query_id.query_id", "url", "query_id.old_snapshot_id", "query_id.new_snapshot_id") \
+        .agg(side("old").alias("old_rank"), side("new").alias("new_rank"))
+    return (ranks.where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+            .select("query_id", "url", "old_snapshot_id", "new_snapshot_id", "old_rank", "new_rank"))
+
+
+def new_posting_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After all stored crawls are ingested, the results of every stored query that a crawl has added.
+
+    A master row keeps the crawl that added it through merges and caps.  Only
+    datasets with added rows are indexed and searched.
+    """
+    master = store.read_partitioned(spark, run_ingest(spark, tables_dir).master, "dataset")
+    added = materialize(master.where("crawl_id is not null").select("dataset", "pos", "crawl_id"), "added-postings")
+    changed = materialize(added.select("dataset").distinct(), "changed-datasets")
+    queries = read_table(spark, tables_dir, "job_queries").join(changed, "dataset", "left_semi")
+    found = sr.search(queries, master.join(changed, "dataset", "left_semi"))
+    return (found.join(queries.select("query_id", "dataset"), "query_id").join(added, ["dataset", "pos"])
+            .select("query_id", "rank", "crawl_id", F.col("pos").alias("row_no"), "score", "company_name", "job_name",
+                    "salary_from", "salary_to", "url"))
+
+
 def search_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the stored queries from the newest published index of each dataset; nothing is fitted.
 

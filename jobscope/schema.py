@@ -101,7 +101,15 @@ PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+INDEX_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
+    "index_snapshots": INDEX_SNAPSHOTS,
     "postings": POSTINGS,
     "keywords": KEYWORDS,
     "user_dictionary": USER_DICTIONARY,

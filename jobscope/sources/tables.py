@@ -11,7 +11,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """Table `name` without rows, with its fixed schema."""
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True, missing: str = "error") -> DataFrame:
     """Read table `name` from `tables_dir` (one Parquet file or folder per table).
 
     Known tables are read with their fixed schema so that column pruning and
@@ -22,7 +32,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     scan is spread round-robin over the default parallelism; a table stored
     in many files or row groups (the normal case for large data) already
     scans in enough tasks and is left alone.
+
+    With ``missing="empty"`` a table that isn't stored yet reads as one without
+    rows; otherwise Spark reports the missing path.
     """
+    if missing == "empty" and not table_exists(spark, tables_dir, name):
+        return empty_table(spark, name)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
