@@ -15,11 +15,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.llm import top_k as vector_search
 from jobscope.llm.top_k import top_k
 from jobscope.llm.warc import build_derivatives, derivatives, page_metadata, plain_text, without_hidden, write_warc
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{}, {"QUERY_BLOCK": 16, "CANDIDATE_BLOCK": 24, "GROUP": 3, "BAND": 2, "TASKS": 5}])
+def test_top_k_equals_brute_force(spark, monkeypatch, sizes):
+    for name, value in sizes.items():  # many small blocks, several of them in one task
+        monkeypatch.setattr(vector_search, name, value)
     rng = random.Random(3)
     centres = [[rng.gauss(0, 1) for _ in range(40)] for _ in range(8)]
     vectors = [[c + rng.gauss(0, 0.1) for c in rng.choice(centres)] for _ in range(500)]
