@@ -9,6 +9,7 @@ has to be tried.  Rules without a mandatory trigram are tried everywhere.
 from __future__ import annotations
 
 import re._parser as patterns
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,8 @@ from jobscope.session import materialize
 
 # Alternatives of one literal part of a pattern that are told apart.
 ALTERNATIVES = 64
+# Letters from the most to the least frequent in English; digits and most signs are rarer still in prose.
+FREQUENT = " -etaoinshrdlcumwfgypbvkjxqz"
 
 
 @dataclass(frozen=True)
@@ -87,6 +90,23 @@ def trigram_query(pattern: str) -> Query:
     return query
 
 
+def fewest_trigrams(queries: dict[str, Query]) -> dict[str, Query]:
+    """The same queries with one trigram left of each literal.
+
+    Each trigram costs a search of every text, and one is enough to rule out
+    most of them.  Those that stand for the most literals are taken first, so
+    that spellings of one word share theirs, and of those the rarest letters.
+    """
+    literals = {literal for query in queries.values() for clause in query for literal in clause}
+    rarity = lambda t: sum(FREQUENT.find(c) if c in FREQUENT else len(FREQUENT) for c in t)
+    chosen: dict[frozenset[str], frozenset[str]] = {}
+    while waiting := literals - chosen.keys():
+        held = Counter(t for literal in waiting for t in literal)
+        best = max(held, key=lambda t: (held[t], rarity(t), t))
+        chosen |= {literal: frozenset([best]) for literal in waiting if best in literal}
+    return {kind: [list({chosen[literal]: None for literal in clause}) for clause in query] for kind, query in queries.items()}
+
+
 def trigram_index(docs: DataFrame, trigrams: Sequence[str], id_col: str, text_col: str) -> DataFrame:
     """Stored postings ``(trigram, id)`` of the given trigrams over all of `docs`."""
     texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
@@ -128,7 +148,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, id_col: s
     Only ids and lengths are regrouped.  The texts meet the candidates' ids,
     which Spark sends to every task while they are small, and else by a shuffle.
     """
-    queries = {r.kind: trigram_query(r.pattern) for r in rules}
+    queries = fewest_trigrams({r.kind: trigram_query(r.pattern) for r in rules})
     indexed = {kind: q for kind, q in queries.items() if q}
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     if indexed:
