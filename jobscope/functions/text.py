@@ -6,7 +6,8 @@ code generation on the executors; no row reaches a Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,12 +51,31 @@ def normalize_dictionary(words: Iterable[str | None]) -> list[str]:
     return sorted(cleaned, key=lambda w: (-len(w), w))
 
 
+def _longest_of(words: Sequence[str], depth: int = 4) -> str:
+    """A pattern for the longest of `words` (sorted by code point) that a text goes on with.
+
+    Words are told apart by their first `depth` characters, and characters by
+    halving their range, so that a text isn't compared with every word at every
+    place.
+    """
+    if len(words) <= 8 or depth == 0:
+        return "|".join(_escape_regex_literal(w) for w in sorted(words, key=len, reverse=True))
+    branches = [(first, _longest_of([w[1:] for w in same], depth - 1))
+                for first, same in groupby(filter(None, words), key=lambda w: w[0])]
+
+    def choice(some: list[tuple[str, str]]) -> str:
+        if len(some) == 1:
+            return f"{_escape_regex_literal(some[0][0])}(?:{some[0][1]})"
+        low, high = some[:len(some) // 2], some[len(some) // 2:]
+        return f"(?=[\\x{{{ord(low[0][0]):x}}}-\\x{{{ord(low[-1][0]):x}}}])(?:{choice(low)})|{choice(high)}"
+
+    return choice(branches) + ("|" if "" in words else "")
+
+
 def token_pattern(dictionary: Iterable[str] = ()) -> str:
     """The tokeniser pattern; dictionary words, longest first, win at each point."""
     words = normalize_dictionary(dictionary)
-    if not words:
-        return TOKEN_PATTERN
-    return "|".join([_escape_regex_literal(w) for w in words] + [TOKEN_PATTERN])
+    return f"{_longest_of(sorted(words))}|{TOKEN_PATTERN}" if words else TOKEN_PATTERN
 
 
 def tokenize(text: Column, dictionary: Iterable[str] = ()) -> Column:

@@ -13,11 +13,6 @@ from jobscope.session import new_work_dir
 from jobscope.sources import csv_master, store
 from jobscope.sources.tables import read_table
 
-# The user dictionary is a short, fixed list of words; it is read once to
-# build the tokeniser pattern.  A dictionary beyond this size is refused
-# rather than compiled into one enormous pattern.
-MAX_DICTIONARY_WORDS = 100_000
-
 WIDTH_FIELDS = ("job_description", "qualification", "company_info", "skills")
 
 
@@ -26,14 +21,15 @@ def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_dictionary(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Dictionary words, stripped, de-duplicated, longest first."""
+    """Dictionary words, stripped, de-duplicated, longest first.
+
+    The list is kept by hand and becomes part of the tokeniser, so it is read as a
+    whole; Spark refuses one that exceeds ``spark.driver.maxResultSize``.
+    """
     words = (read_table(spark, tables_dir, "user_dictionary")
              .select(F.regexp_replace("word", r"(?U)^\s+|\s+$", "").alias("word"))
              .where(F.col("word") != "").distinct())
-    rows = words.limit(MAX_DICTIONARY_WORDS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"user dictionary holds more than {MAX_DICTIONARY_WORDS} words")
-    return tx.normalize_dictionary(r.word for r in rows)
+    return tx.normalize_dictionary(r.word for r in words.collect())
 
 
 def normalize_width(spark: SparkSession, tables_dir: str) -> DataFrame:
