@@ -67,19 +67,26 @@ def query_terms(tokens: DataFrame) -> DataFrame:
              "token", "n_tokens")
 
 
+def _bucket(table: DataFrame) -> list[str]:
+    """The column of term buckets, which only stored indexes have."""
+    return [c for c in table.columns if c == "bucket"]
+
+
 def query_vector(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(query_id, dataset, field, term, tf, weight, qweight)`` over known terms.
 
     ``tf`` divides by all tokens of the field, unknown ones included; the
-    vector is scaled to unit length after unknown terms are dropped.
+    vector is scaled to unit length after unknown terms are dropped.  Terms of a
+    stored vocabulary keep their ``bucket``.
     """
+    bucket = _bucket(vocab)
     tf = (tokens.select("query_id", "dataset", "field", F.size("tokens").alias("n_tokens"),
                         F.explode("tokens").alias("term"))
           .groupBy("query_id", "dataset", "field", "term")
           .agg((F.count(F.lit(1)) / F.first("n_tokens")).alias("tf")))
-    known = tf.join(vocab.select("dataset", "field", "term", "idf"), ["dataset", "field", "term"])
+    known = tf.join(vocab.select("dataset", "field", "term", "idf", *bucket), ["dataset", "field", "term"])
     weighted = known.select("query_id", "dataset", "field", "term", "tf",
-                            (F.col("tf") * F.col("idf")).alias("weight"))
+                            (F.col("tf") * F.col("idf")).alias("weight"), *bucket)
     norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("query_id", "field")))
     return weighted.withColumn("qweight", F.col("weight") / norm)
 
@@ -189,10 +196,13 @@ def rank_postings(valid: DataFrame, qvec: DataFrame, weights: DataFrame, posting
     # decides between a broadcast (the weights are scanned in place, never
     # shuffled by term) and a shuffle join whose hot terms adaptive execution
     # splits.
-    qside = materialize(qvec.select("query_id", "field", "term", "qweight").join(valid, "query_id"),
+    bucket = _bucket(qvec) if _bucket(weights) else []
+    qside = materialize(qvec.select("query_id", "field", "term", "qweight", *bucket).join(valid, "query_id"),
                         "query-terms")
-    contrib = (qside
-               .join(weights, ["dataset", "field", "term"])
+    # Every weight is positive.  The filter is what makes Spark look up the
+    # query terms' folders at run time, so that no other folder is read.
+    contrib = ((qside.where("qweight > 0") if bucket else qside)
+               .join(weights, ["dataset", "field", "term", *bucket])
                .select("query_id", "dataset", "n_supplied", "min_salary", "pos", "field",
                        (F.col("qweight") * F.col("weight")).alias("c")))
     zeros = (_zero_fill(valid, postings, k, salary_before)

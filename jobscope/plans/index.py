@@ -133,7 +133,7 @@ def run_build_index(spark: SparkSession, master: DataFrame, out_dir: str | None
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the index of the master table; returns the stored weights."""
     root = run_build_index(spark, postings(spark, tables_dir))
-    return store.read_index(spark, root).weights
+    return store.read_index(spark, root).weights.select("dataset", "field", "term", "pos", "weight")
 
 
 def tokenize_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
