@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from jobscope.operators.matches import best_matches
+from jobscope.operators.similarity import similar_postings
 
 FIELDS = ("a", "b")
 
@@ -48,3 +49,13 @@ def test_blocks_and_bands_give_the_exact_best_matches(spark, rows, with_salaries
         assert sorted(got[q], reverse=True)[:3] == best
     # Three rows for each query and block, where a join on terms gives one for nearly every posting.
     assert max(len(r) for r in got.values()) <= 3 * 4
+
+
+def test_similar_postings_form_no_row_for_each_pair(spark):
+    """Every posting of this invented corpus shares its only term with all others."""
+    weights = spark.createDataFrame([("x", "a", "k", p, 1.0) for p in range(40)],
+                                    "dataset string, field string, term string, pos bigint, weight double")
+    found = similar_postings(weights, weights, k=2, fields=("a",))
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.pos, r["rank"]): r.other_pos for r in found.collect()}
+    assert len(got) == 80 and (got[5, 1], got[5, 2], got[39, 1], got[39, 2]) == (39, 38, 38, 37)
