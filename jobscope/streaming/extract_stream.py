@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from jobscope.operators import extract as ex
 from jobscope.plans.extraction import POSTING_OUTPUT
 from jobscope.session import new_work_dir
-from jobscope.sources.tables import stream_table
+from jobscope.sources.tables import BATCH_BYTES, stream_table
 
 
-def run_extract_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> str:
+def run_extract_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       batch_bytes: int | None = None) -> str:
     """Consume every stored detail page fetch; returns the folder of parsed fetches.
 
-    Re-running with the same `work_dir` resumes from its checkpoint.
+    A micro-batch takes one file, or files up to `batch_bytes` in all.  Re-running with the same `work_dir` resumes from its checkpoint.
     """
     work_dir = work_dir or new_work_dir(spark, "extract-stream")
     fetches = f"{work_dir}/fetches"
@@ -35,7 +36,7 @@ def run_extract_stream(spark: SparkSession, tables_dir: str, work_dir: str | Non
         (latest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(fetches))
 
-    query = (stream_table(spark, tables_dir, "detail_pages")
+    query = (stream_table(spark, tables_dir, "detail_pages", batch_bytes=batch_bytes)
              .writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
@@ -53,7 +54,7 @@ def current_postings(spark: SparkSession, fetches: str) -> tuple[DataFrame, Data
 def extract_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored detail pages through extraction and return the current postings."""
     work_dir = new_work_dir(spark, "extract-stream")
-    fetches = run_extract_stream(spark, tables_dir, work_dir)
+    fetches = run_extract_stream(spark, tables_dir, work_dir, batch_bytes=BATCH_BYTES)
     postings, quarantine = current_postings(spark, fetches)
     quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
     return postings.select(*POSTING_OUTPUT)

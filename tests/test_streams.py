@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobscope.operators import extract as ex
 from jobscope.operators import search as sr
 from jobscope.session import new_work_dir
-from jobscope.sources.tables import read_table
+from jobscope.sources.tables import BATCH_BYTES, read_table
 from jobscope.streaming import extract_stream as es
 from jobscope.streaming import search_stream as ss
 
@@ -59,6 +59,14 @@ def test_extract_stream_equals_batch(spark, split_dir):
     assert _rows(again.select(*cols)) == _rows(batch)
 
 
+def test_waiting_files_are_extracted_together(spark, split_dir):
+    fetches = es.run_extract_stream(spark, split_dir, new_work_dir(spark, "test-extract-backlog"), batch_bytes=BATCH_BYTES)
+    assert spark.read.parquet(fetches).select("batch_id").distinct().count() == 1
+    streamed, _ = es.current_postings(spark, fetches)
+    batch, _ = ex.extract_postings(read_table(spark, split_dir, "detail_pages"))
+    assert _rows(streamed.select(*batch.columns)) == _rows(batch)
+
+
 def test_search_stream_equals_batch(spark, split_dir):
     work = new_work_dir(spark, "test-search-stream")
     results = ss.run_search_stream(spark, split_dir, work)
