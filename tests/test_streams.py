@@ -69,7 +69,8 @@ def test_waiting_files_are_extracted_together(spark, split_dir):
 
 def test_search_stream_equals_batch(spark, split_dir):
     work = new_work_dir(spark, "test-search-stream")
-    results = ss.run_search_stream(spark, split_dir, work)
+    results = ss.run_search_stream(spark, split_dir, work, batch_bytes=None)
+    assert spark.read.parquet(results).select("batch_id").distinct().count() == 3
     streamed = ss.read_results(spark, results)
     queries = read_table(spark, split_dir, "job_queries")
     postings = read_table(spark, split_dir, "postings")
@@ -78,3 +79,10 @@ def test_search_stream_equals_batch(spark, split_dir):
 
     ss.run_search_stream(spark, split_dir, work)
     assert _rows(ss.read_results(spark, results)) == _rows(batch)
+
+
+def test_waiting_queries_are_answered_together(spark, split_dir):
+    results = ss.run_search_stream(spark, split_dir, new_work_dir(spark, "test-search-backlog"))
+    assert spark.read.parquet(results).select("batch_id").distinct().count() == 1
+    batch = sr.search(read_table(spark, split_dir, "job_queries"), read_table(spark, split_dir, "postings"))
+    assert _rows(ss.read_results(spark, results)) == _rows(batch.select(*ss.RESULT_COLUMNS))
