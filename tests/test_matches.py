@@ -8,7 +8,8 @@ from collections import defaultdict
 
 import pytest
 
-from jobscope.operators.matches import best_matches
+from jobscope.operators.matches import all_matches, best_matches
+from jobscope.operators.search import field_cosine
 from jobscope.operators.similarity import similar_postings
 
 FIELDS = ("a", "b")
@@ -51,6 +52,36 @@ def test_blocks_and_bands_give_the_exact_best_matches(spark, rows, with_salaries
     assert max(len(r) for r in got.values()) <= 3 * 4
 
 
+def test_all_matches_are_found_without_a_join_on_terms(spark, rows):
+    weights, asked = rows
+    found = all_matches(
+        spark.createDataFrame(asked, "query_id bigint, dataset string, min_salary int, field string, term string, qweight double"),
+        spark.createDataFrame(weights, "dataset string, field string, term string, pos bigint, weight double"), FIELDS,
+        block=150, band=7, rows=50)
+    held = defaultdict(dict)
+    for d, f, t, p, w in weights:
+        held[d, f, t][p] = w
+    cosines = defaultdict(lambda: defaultdict(lambda: defaultdict(float)))
+    for q, d, _, f, t, qw in asked:
+        cosines[q][f]
+        for p, w in held[d, f, t].items():
+            cosines[q][f][p] += qw * w
+    expected = {(q, p): math.prod(c[p] for c in fields.values())
+                for q, fields in cosines.items() for p in set.intersection(*[set(c) for c in fields.values()])}
+    got = [((r.query_id, r.pos), r.score) for r in found.collect()]
+    assert len(got) == len(expected) and dict(got) == pytest.approx(expected)
+
+
+def test_field_cosines_shuffle_no_row_for_each_match(spark, rows):
+    """The aggregation of joined rows would shuffle one for every query, field and posting."""
+    weights, asked = rows
+    found = field_cosine(
+        spark.createDataFrame(asked, "query_id bigint, dataset string, min_salary int, field string, term string, qweight double"),
+        spark.createDataFrame(weights, "dataset string, field string, term string, pos bigint, weight double"), FIELDS)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan.split("Aggregate")[0]
+
+
 def test_similar_postings_form_no_row_for_each_pair(spark):
     """Every posting of this invented corpus shares its only term with all others."""
     weights = spark.createDataFrame([("x", "a", "k", p, 1.0) for p in range(40)],
